@@ -34,3 +34,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf01():
     return f"{data_root()}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return f"{data_root()}/odd"
