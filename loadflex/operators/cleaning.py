@@ -49,7 +49,8 @@ def fill_backward(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
     carried = carry_from_next_chunks(chunked, list(cols))
     w = _within_chunk(order_desc=True)
     out = chunked.join(carried, [SERIES_KEY, CHUNK], "left").withColumns({
-        c: F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_next_{c}"), F.lit(0.0)) for c in cols})
+        c: F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_next_{c}"), F.lit(0)).cast(
+            chunked.schema[c].dataType) for c in cols})
     return drop_halo(out).drop(*[f"_next_{c}" for c in cols])
 
 
@@ -111,8 +112,8 @@ def sanitize_features(df: DataFrame, cols: Sequence[str] = MEASURES,
         raise ValueError(f"unknown fill method {fill!r}; use 'backward' or 'zero'")
     observation = Observation("sanitize_features")
     counted = filled.observe(observation, *[F.count_if(is_infinite(c)).alias(f"infinite_{c}") for c in cols])
-    out = counted.withColumns({c: F.when(is_infinite(c), F.lit(0.0)).otherwise(F.coalesce(F.col(c), F.lit(0.0)))
-                               for c in cols})
+    out = counted.withColumns({c: F.when(is_infinite(c), F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0)))
+                               .cast(counted.schema[c].dataType) for c in cols})
     return out, observation
 
 

@@ -20,8 +20,10 @@ from loadflex.functions.calendar import (calendar_columns, cyclical_columns, is_
                                          time_flag_columns)
 from loadflex.functions.values import clip, finite_or_null
 from loadflex.functions.weather import daylight_flag, polynomial_columns, temperature_band
+from loadflex.operators.cleaning import sanitize_features
 from loadflex.operators.series import (DEFAULT_CHUNK_DAYS, SERIES_KEY, SERIES_ORDER, chunk_series,
                                        drop_halo, series_window, trailing)
+from loadflex.session import ensure_checkpoint_dir
 
 MEASURES = ("temp_c", "ghi_wm2", "power_kw")
 LAGS = (1, 2, 4, 8, 12, 24, 48, 96)
@@ -62,14 +64,30 @@ def run_windows(df: DataFrame, lookback: int, stages: Sequence[Callable[[], dict
 
 # --- column builders (valid on a chunked frame) --------------------------------------------
 
+def trailing_avg(x: Column, n: int) -> Column:
+    """Mean of the non-null values among the current row and the n-1 before it.
+
+    Written as a difference of two running sums (frames that start at the partition
+    start), which Spark evaluates incrementally; a sliding n-row frame would re-aggregate
+    all n rows for every row.
+    """
+    w = series_window()
+    upto_now = w.rowsBetween(Window.unboundedPreceding, 0)
+    upto_before = w.rowsBetween(Window.unboundedPreceding, -n)
+    total = F.sum(x).over(upto_now) - F.coalesce(F.sum(x).over(upto_before), F.lit(0.0))
+    count = F.count(x).over(upto_now) - F.coalesce(F.count(x).over(upto_before), F.lit(0))
+    return F.when(count > 0, total / count)
+
+
 def lag_columns(cols=MEASURES, lags=LAGS) -> dict[str, Column]:
     w = series_window()
     return {f"{c}_lag_{k}": F.lag(_src(c), k).over(w) for c in cols for k in lags}
 
 
 def rolling_columns(stats: Sequence[str], cols=MEASURES, windows=WINDOWS) -> dict[str, Column]:
-    fns = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
-    return {f"{c}_rolling_{s}_{n}": fns[s](_src(c)).over(trailing(n))
+    fns = {"std": F.stddev_samp, "min": F.min, "max": F.max}
+    return {f"{c}_rolling_{s}_{n}": (trailing_avg(F.col(_src(c)), n) if s == "mean"
+                                     else fns[s](_src(c)).over(trailing(n)))
             for s in stats for c in cols for n in windows}
 
 
@@ -86,7 +104,7 @@ def power_difference_columns() -> dict[str, Column]:
 
 
 def power_deviation_column(n: int = DAY_ROWS) -> dict[str, Column]:
-    return {"power_deviation_24h": F.col(P) - F.avg(P).over(trailing(n))}
+    return {"power_deviation_24h": F.col(P) - trailing_avg(F.col(P), n)}
 
 
 def power_percentile_column(n: int = DAY_ROWS) -> dict[str, Column]:
@@ -105,10 +123,9 @@ def capacity_lag_columns(lags=CAPACITY_LAGS, target: str = "dr_capacity_kw") ->
 
 def peak_offpeak_columns(n: int = WEEK_ROWS) -> dict[str, Column]:
     """Rolling means with the other hours counted as 0; NULL power is skipped where it would count."""
-    w = trailing(n)
     peak = is_peak_hour()
-    peak_mean = F.avg(F.when(peak, F.col(P)).otherwise(F.lit(0.0))).over(w)
-    off_mean = F.avg(F.when(peak, F.lit(0.0)).otherwise(F.col(P))).over(w)
+    peak_mean = trailing_avg(F.when(peak, F.col(P)).otherwise(F.lit(0.0)), n)
+    off_mean = trailing_avg(F.when(peak, F.lit(0.0)).otherwise(F.col(P)), n)
     ratio = F.when(peak_mean.isNull() | off_mean.isNull(), F.lit(None).cast("double")).otherwise(
         clip(peak_mean / F.greatest(off_mean, F.lit(RATIO_FLOOR)), 0.0, PEAK_RATIO_CAP))
     return {"avg_peak_power_1week": peak_mean, "avg_offpeak_power_1week": off_mean,
@@ -116,8 +133,7 @@ def peak_offpeak_columns(n: int = WEEK_ROWS) -> dict[str, Column]:
 
 
 def load_factor_column(n: int = DAY_ROWS) -> dict[str, Column]:
-    w = trailing(n)
-    mean, peak = F.avg(P).over(w), F.max(P).over(w)
+    mean, peak = trailing_avg(F.col(P), n), F.max(P).over(trailing(n))
     return {"load_factor_24h": F.when(peak.isNull(), F.lit(None).cast("double"))
                                .otherwise(clip(mean / F.greatest(peak, F.lit(RATIO_FLOOR)), 0.0, 1.0))}
 
@@ -269,3 +285,87 @@ def site_one_hot(df: DataFrame, site: str = "site") -> DataFrame:
     onehot = F.transform(F.sequence(F.lit(0), F.col("_n_sites") - 1),
                          lambda i: F.when(i == F.col("site_index"), F.lit(1)).otherwise(F.lit(0)))
     return out.withColumn("site_onehot", onehot).drop("_site", "_n_sites")
+
+
+# --- the full feature table ------------------------------------------------------------------
+
+TEMPORAL = ["hour", "day_of_week", "day_of_month", "month", "quarter", "day_of_year", "week_of_year",
+            "hour_sin", "hour_cos", "day_of_week_sin", "day_of_week_cos", "month_sin", "month_cos",
+            "day_of_year_sin", "day_of_year_cos", "is_weekend", "is_business_hours", "is_peak_hours", "is_night"]
+INTERACTION = ["temp_squared", "temp_category", "solar_squared", "is_daylight", "power_squared",
+               "temp_solar_interaction", "power_rate_change", "power_acceleration", "power_volatility",
+               "power_deviation_24h", "power_percentile_24h", "dr_capacity_lag_96", "dr_capacity_lag_672"]
+ENERGY = ["avg_peak_power_1week", "avg_offpeak_power_1week", "peak_offpeak_ratio", "load_factor_24h",
+          "max_ramp_rate_4h", "power_normalized", "volatility_normalized", "dr_opportunity_score",
+          "temp_power_correlation", "is_cooling_dominated"]
+
+
+def lag_names(cols=MEASURES, lags=LAGS) -> list[str]:
+    return [f"{c}_lag_{k}" for c in cols for k in lags]
+
+
+def rolling_names(cols=MEASURES, windows=WINDOWS) -> list[str]:
+    return [f"{c}_rolling_{s}_{n}" for c in cols for n in windows for s in ("mean", "std", "min", "max")]
+
+
+def all_features(df: DataFrame, include_lags: bool = True, include_rolling: bool = True,
+                 lag_cols: Sequence[str] | None = None, rolling_cols: Sequence[str] | None = None,
+                 fill: str = "backward", chunk_days: int = DEFAULT_CHUNK_DAYS,
+                 materialize: bool = True) -> DataFrame:
+    """The model-ready feature table: raw measures, temporal, interaction, energy, site, lag and
+    rolling features, then sanitised (backward fill per meter, gaps 0, infinities 0).
+
+    All window features share one chunking with a halo of the longest look-back (a week of
+    rows), so they plan as one exchange and one sort.  Capacity lags are present only when
+    the input has the capacity column.  ``site_index`` indexes the sorted site vocabulary;
+    models one-hot encode it.  Targets are carried along unchanged.
+    """
+    lag_cols = list(lag_cols) if lag_cols is not None else list(MEASURES)
+    rolling_cols = list(rolling_cols) if rolling_cols is not None else lag_cols
+    has_capacity = "dr_capacity_kw" in df.columns
+
+    def stage_one() -> dict[str, Column]:
+        cols = {}
+        cols.update(power_difference_columns())
+        cols.update(power_deviation_column())
+        cols.update(power_percentile_column())
+        if has_capacity:
+            cols.update(capacity_lag_columns())
+        cols.update(peak_offpeak_columns())
+        cols.update(load_factor_column())
+        cols.update(correlation_columns())
+        if include_lags:
+            cols.update(lag_columns(lag_cols))
+        if include_rolling:
+            cols.update(rolling_columns(("mean", "std", "min", "max"), rolling_cols))
+        return cols
+
+    windowed = run_windows(df, WEEK_ROWS, [stage_one, lambda: max_ramp_column()], chunk_days=chunk_days)
+    scored = opportunity_score(windowed)
+    parts = calendar_columns()
+    row_wise = {**parts, **cyclical_columns(parts), **time_flag_columns(parts["hour"], parts["day_of_week"]),
+                **polynomial_columns(), "temp_category": temperature_band(), "is_daylight": daylight_flag()}
+    out = scored.withColumns(row_wise)
+    vocab = site_vocabulary(out).drop("_n_sites")
+    out = out.join(vocab, out["site"] == vocab["_site"], "left").drop("_site")
+    features = feature_columns(out.columns, include_lags, include_rolling, lag_cols, rolling_cols)
+    if materialize:
+        # The fill below reads the windowed table three times (day counts, rows, chunk
+        # boundaries); a reliable checkpoint in the shared folder computes it once.
+        ensure_checkpoint_dir(out.sparkSession)
+        out = out.checkpoint(eager=True)
+    sanitized, _ = sanitize_features(out, features, fill=fill)
+    targets = [t for t in ("dr_flag", "dr_capacity_kw") if t in df.columns]
+    return sanitized.select("site", "meter_id", "ts", *features, *targets)
+
+
+def feature_columns(available: Sequence[str], include_lags: bool = True, include_rolling: bool = True,
+                    lag_cols: Sequence[str] = MEASURES, rolling_cols: Sequence[str] = MEASURES) -> list[str]:
+    """Feature names of :func:`all_features` in table order, limited to those available."""
+    names = [*MEASURES, *TEMPORAL, *INTERACTION, *ENERGY, "site_index"]
+    if include_lags:
+        names += lag_names(lag_cols)
+    if include_rolling:
+        names += rolling_names(rolling_cols)
+    have = set(available)
+    return [n for n in names if n in have]

@@ -273,3 +273,8 @@ r AS (SELECT meter_id, ts,
       FROM q WINDOW w AS (PARTITION BY meter_id ORDER BY ts ROWS BETWEEN 95 PRECEDING AND CURRENT ROW))
 SELECT meter_id, ts, c AS temp_power_correlation, CAST(CASE WHEN c > 0 THEN 1 ELSE 0 END AS INT) AS is_cooling_dominated
 FROM r"""
+
+
+def all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full sanitised feature table of the curated training readings."""
+    return feat.all_features(curated_training(spark, tables_dir))
