@@ -20,7 +20,7 @@ HASH_BUCKET_BITS = 16
 
 
 def first_rows(df: DataFrame, by: Sequence[str], coarse: Column, fine: Sequence[str],
-               how_many: Callable[[Column], Column]) -> DataFrame:
+               how_many: Callable[[Column], Column], group_values: DataFrame | None = None) -> DataFrame:
     """Add boolean ``_first``: the row is among the first ``how_many(n)`` of its group.
 
     Rows are ordered by ``coarse`` then by ``fine`` columns, which together must be unique
@@ -33,6 +33,8 @@ def first_rows(df: DataFrame, by: Sequence[str], coarse: Column, fine: Sequence[
     group = Window.partitionBy(*by)
     running = group.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumns({"_cum": F.sum("_n").over(running), "_total": F.sum("_n").over(group)})
+    if group_values is not None:
+        counts = counts.join(group_values, by)
     counts = counts.withColumn("_k", how_many(F.col("_total")).cast("long"))
     cut = counts.where((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))).select(
         *by, F.col("_coarse").alias("_cut"), (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_need"))
