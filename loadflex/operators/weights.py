@@ -85,7 +85,12 @@ def quantile_bin_weights(df: DataFrame, target: str = "dr_capacity_kw", by: Sequ
         F.lit(b), F.array(*[F.lit(index[Fraction(i, b)]) for i in range(b + 1)]))])
     edges = F.array_distinct(F.transform(F.element_at(lookup, F.col("_b")), lambda i: F.col("_q")[i]))
     stats = stats.select(*by, edges.alias("_edges"))
-    joined = rows.join(stats, by)
+    if by:
+        joined = rows.join(stats, by)
+    else:
+        # one pooled group: its single row of edges is broadcast to every row
+        joined = rows.withColumn("_all", F.lit(0)).join(
+            F.broadcast(stats.withColumn("_all", F.lit(0))), "_all").drop("_all")
     lower_edges = F.slice(F.col("_edges"), 1, F.greatest(F.size("_edges") - 1, F.lit(1)))
     bin_ = F.greatest(F.size(F.filter(lower_edges, lambda e: e <= y)) - 1, F.lit(0))
     binned = joined.withColumn("bin", bin_.cast("int")).withColumn("_constant", F.size("_edges") <= 1)
