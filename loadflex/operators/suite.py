@@ -182,7 +182,9 @@ def train_suite(prepared: DataFrame, config: SuiteConfig, run_id: int = 0, scope
                 *KEYS, "dr_flag", "pred_flag", *ensembles.PROBABILITIES, F.lit(ENSEMBLE).alias("model"),
                 F.lit(VALIDATION).alias("split"))
             scored = scored.unionByName(voted)
-        if config.use_cascade:
+        # The cascade's second stage learns from training events only; without any there is
+        # nothing to learn, and the scope reports no cascade.
+        if config.use_cascade and not rows.where(F.col("dr_flag") != 0).isEmpty():
             cascade = models.fit_cascade(rows, names, validation, max_rounds=rounds)
             result.models[("classification", CASCADE)] = cascade
             scored = scored.unionByName(_flag_scores(cascade, validation, CASCADE, VALIDATION))
