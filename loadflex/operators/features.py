@@ -79,16 +79,150 @@ def trailing_avg(x: Column, n: int) -> Column:
     return F.when(count > 0, total / count)
 
 
+BASE_BLOCK = 12
+
+
+def block_chain(n: int) -> list[int]:
+    """Frame lengths from which an n-row frame is assembled by halving (n included)."""
+    if n <= BASE_BLOCK:
+        return [n]
+    half = n // 2
+    return sorted(set(block_chain(half) + block_chain(n - half) + [n]))
+
+
+def _split(n: int, done: Sequence[int]) -> tuple[int, int] | None:
+    """(a, b) with a + b = n, both already built, a the larger; None for a base frame."""
+    if n <= BASE_BLOCK:
+        return None
+    for a in sorted(done, reverse=True):
+        if a < n and n - a in done and a >= n - a:
+            return a, n - a
+    raise ValueError(f"no split of {n} among {sorted(done)}")
+
+
+def block_stages(inputs: dict[str, tuple[Column, str]], windows: Sequence[int]) -> list[Callable[[], dict]]:
+    """Window stages computing ``_b_<name>_<n>`` for every input and frame length n.
+
+    ``inputs`` maps a name to (column, kind) with kind ``sum``, ``count``, ``min`` or
+    ``max``.  Frames of at most BASE_BLOCK rows slide; a longer frame of n rows combines the
+    frame of a rows ending at the current row with the frame of n - a rows ending a rows
+    earlier (a lag), so a row re-reads at most BASE_BLOCK rows, not n, and the number of
+    window stages grows with log n.  At the start of a series the lag is missing and the
+    frame is truncated, exactly as a sliding frame is.  Sums add the frame's own values
+    (no running totals, so no cancellation across the series); minima and maxima are exact.
+    """
+    lengths = sorted({m for n in windows for m in block_chain(n)})
+    level, parts, done = {}, {}, []
+    for n in lengths:
+        parts[n] = _split(n, done)
+        level[n] = 0 if parts[n] is None else 1 + max(level[parts[n][0]], level[parts[n][1]])
+        done.append(n)
+
+    def combine(kind: str, a: Column, b: Column) -> Column:
+        if kind in ("sum", "count"):
+            return a + F.coalesce(b, F.lit(0))
+        return F.least(a, b) if kind == "min" else F.greatest(a, b)
+
+    def base(kind: str, x: Column, n: int) -> Column:
+        w = trailing(n)
+        if kind == "sum":
+            return F.coalesce(F.sum(x).over(w), F.lit(0.0))
+        if kind == "count":
+            return F.count(x).over(w)
+        return (F.min if kind == "min" else F.max)(x).over(w)
+
+    def stage(lvl: int) -> Callable[[], dict]:
+        def columns() -> dict[str, Column]:
+            out = {}
+            w = series_window()
+            for name, (x, kind) in inputs.items():
+                for n in lengths:
+                    if level[n] != lvl:
+                        continue
+                    if parts[n] is None:
+                        out[f"_b_{name}_{n}"] = base(kind, x, n)
+                    else:
+                        a, b = parts[n]
+                        out[f"_b_{name}_{n}"] = combine(kind, F.col(f"_b_{name}_{a}"),
+                                                        F.lag(f"_b_{name}_{b}", a).over(w))
+            return out
+        return columns
+
+    return [stage(lvl) for lvl in range(max(level.values()) + 1)]
+
+
+def merge_stages(*stage_lists: list) -> list[Callable[[], dict]]:
+    """Stage i of the result evaluates stage i of every list (they are independent)."""
+    depth = max((len(x) for x in stage_lists), default=0)
+
+    def merged(i: int) -> Callable[[], dict]:
+        def columns() -> dict[str, Column]:
+            out = {}
+            for x in stage_lists:
+                if i < len(x):
+                    out.update(x[i]())
+            return out
+        return columns
+
+    return [merged(i) for i in range(depth)]
+
+
+def block_names(inputs: Sequence[str], windows: Sequence[int]) -> list[str]:
+    lengths = sorted({m for n in windows for m in block_chain(n)})
+    return [f"_b_{name}_{n}" for name in inputs for n in lengths]
+
+
+def sample_std(c: Column, s1: Column, s2: Column, lo: Column, hi: Column) -> Column:
+    """Sample standard deviation from count, sum and sum of squares; exactly 0 when the
+    frame's least and greatest values agree, NULL under two values."""
+    var = (s2 - s1 * s1 / c) / (c - F.lit(1))
+    return (F.when(c < 2, F.lit(None).cast("double")).when(lo == hi, F.lit(0.0))
+             .otherwise(F.sqrt(F.greatest(var, F.lit(0.0)))))
+
+
 def lag_columns(cols=MEASURES, lags=LAGS) -> dict[str, Column]:
     w = series_window()
     return {f"{c}_lag_{k}": F.lag(_src(c), k).over(w) for c in cols for k in lags}
 
 
+def rolling_inputs(stats: Sequence[str], cols=MEASURES) -> dict[str, tuple[Column, str]]:
+    """Block inputs the rolling statistics need (std also needs min and max)."""
+    inputs = {}
+    for c in cols:
+        x = F.col(_src(c))
+        if "std" in stats:
+            inputs.update({f"{c}_n": (x, "count"), f"{c}_s1": (x, "sum"), f"{c}_s2": (x * x, "sum")})
+        if {"std", "min"} & set(stats):
+            inputs[f"{c}_lo"] = (x, "min")
+        if {"std", "max"} & set(stats):
+            inputs[f"{c}_hi"] = (x, "max")
+    return inputs
+
+
 def rolling_columns(stats: Sequence[str], cols=MEASURES, windows=WINDOWS) -> dict[str, Column]:
-    fns = {"std": F.stddev_samp, "min": F.min, "max": F.max}
-    return {f"{c}_rolling_{s}_{n}": (trailing_avg(F.col(_src(c)), n) if s == "mean"
-                                     else fns[s](_src(c)).over(trailing(n)))
-            for s in stats for c in cols for n in windows}
+    """Rolling statistics from the block columns of :func:`rolling_inputs` (means directly)."""
+    def b(name: str, n: int) -> Column:
+        return F.col(f"_b_{name}_{n}")
+
+    out = {}
+    for s in stats:
+        for c in cols:
+            for n in windows:
+                if s == "mean":
+                    v = trailing_avg(F.col(_src(c)), n)
+                elif s == "std":
+                    v = sample_std(b(f"{c}_n", n), b(f"{c}_s1", n), b(f"{c}_s2", n), b(f"{c}_lo", n), b(f"{c}_hi", n))
+                else:
+                    v = b(f"{c}_{'lo' if s == 'min' else 'hi'}", n)
+                out[f"{c}_rolling_{s}_{n}"] = v
+    return out
+
+
+def rolling_stages(stats: Sequence[str], cols=MEASURES, windows=WINDOWS) -> tuple[list, list[str]]:
+    """Window stages of the rolling statistics and the helper columns to drop afterwards."""
+    inputs = rolling_inputs(stats, cols)
+    stages = block_stages(inputs, windows) if inputs else []
+    return [*stages, lambda: rolling_columns(stats, cols, windows)], block_names(inputs, windows)
 
 
 def power_difference_columns() -> dict[str, Column]:
@@ -143,19 +277,35 @@ def max_ramp_column(n: int = RAMP_ROWS) -> dict[str, Column]:
     return {"max_ramp_rate_4h": F.abs(F.max("power_rate_change").over(trailing(n)))}
 
 
-def correlation_columns(n: int = DAY_ROWS, min_pairs: int = CORRELATION_MIN_PAIRS,
-                        temp: str = "temp_c") -> dict[str, Column]:
-    """Rolling Pearson correlation of temperature and power over complete pairs."""
-    w = trailing(n)
+def correlation_inputs(temp: str = "temp_c") -> dict[str, tuple[Column, str]]:
     both = F.col(temp).isNotNull() & F.col(P).isNotNull()
     t, p = F.when(both, F.col(temp)), F.when(both, F.col(P))
-    pairs = F.count(t).over(w)
-    r = F.try_divide(F.covar_samp(t, p).over(w), F.stddev_samp(t).over(w) * F.stddev_samp(p).over(w))
-    corr = F.when(pairs >= min_pairs, r)
+    return {"cr_n": (t, "count"), "cr_t": (t, "sum"), "cr_p": (p, "sum"), "cr_tt": (t * t, "sum"),
+            "cr_pp": (p * p, "sum"), "cr_tp": (t * p, "sum"), "cr_tlo": (t, "min"), "cr_thi": (t, "max"),
+            "cr_plo": (p, "min"), "cr_phi": (p, "max")}
+
+
+def correlation_columns(n: int = DAY_ROWS, min_pairs: int = CORRELATION_MIN_PAIRS) -> dict[str, Column]:
+    """Rolling Pearson correlation of temperature and power over complete pairs, from the
+    block sums of :func:`correlation_inputs`; NULL when either side is constant."""
+    def b(name: str) -> Column:
+        return F.col(f"_b_cr_{name}_{n}")
+
+    c = b("n")
+    cov = b("tp") - b("t") * b("p") / c
+    vt, vp = b("tt") - b("t") * b("t") / c, b("pp") - b("p") * b("p") / c
+    flat = (b("tlo") == b("thi")) | (b("plo") == b("phi"))
+    r = F.when(~flat, cov / F.sqrt(F.greatest(vt, F.lit(0.0)) * F.greatest(vp, F.lit(0.0))))
+    corr = F.when(c >= min_pairs, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
     return {"temp_power_correlation": corr,
             "is_cooling_dominated": F.when(corr > 0, F.lit(1)).otherwise(F.lit(0))}
 
 
+def correlation_stages(n: int = DAY_ROWS) -> tuple[list, list[str]]:
+    inputs = correlation_inputs()
+    return [*block_stages(inputs, [n]), lambda: correlation_columns(n)], block_names(inputs, [n])
+
+
 # --- single-feature operators ----------------------------------------------------------------
 
 def with_keys(df: DataFrame, *cols: str) -> DataFrame:
@@ -167,7 +317,8 @@ def lag_features(df: DataFrame, cols=MEASURES, lags=LAGS) -> DataFrame:
 
 
 def rolling_features(df: DataFrame, stats: Sequence[str], cols=MEASURES, windows=WINDOWS) -> DataFrame:
-    return run_windows(df, max(windows) - 1, [lambda: rolling_columns(stats, cols, windows)])
+    stages, helpers = rolling_stages(stats, cols, windows)
+    return run_windows(df, max(windows) - 1, stages).drop(*helpers)
 
 
 def power_dynamics(df: DataFrame) -> DataFrame:
@@ -199,7 +350,8 @@ def max_ramp_rate(df: DataFrame, n: int = RAMP_ROWS) -> DataFrame:
 
 
 def temp_power_correlation(df: DataFrame, n: int = DAY_ROWS) -> DataFrame:
-    return run_windows(df, n - 1, [lambda: correlation_columns(n)])
+    stages, helpers = correlation_stages(n)
+    return run_windows(df, n - 1, stages).drop(*helpers)
 
 
 def series_minmax(df: DataFrame, cols: Sequence[str], key: str = SERIES_KEY) -> DataFrame:
@@ -324,6 +476,11 @@ def all_features(df: DataFrame, include_lags: bool = True, include_rolling: bool
     rolling_cols = list(rolling_cols) if rolling_cols is not None else lag_cols
     has_capacity = "dr_capacity_kw" in df.columns
 
+    rolling_inputs_ = rolling_inputs(("std", "min", "max"), rolling_cols) if include_rolling else {}
+    blocks = merge_stages(block_stages(correlation_inputs(), [DAY_ROWS]),
+                          block_stages(rolling_inputs_, WINDOWS) if rolling_inputs_ else [])
+    helpers = block_names(correlation_inputs(), [DAY_ROWS]) + block_names(rolling_inputs_, WINDOWS)
+
     def stage_one() -> dict[str, Column]:
         cols = {}
         cols.update(power_difference_columns())
@@ -333,14 +490,18 @@ def all_features(df: DataFrame, include_lags: bool = True, include_rolling: bool
             cols.update(capacity_lag_columns())
         cols.update(peak_offpeak_columns())
         cols.update(load_factor_column())
-        cols.update(correlation_columns())
         if include_lags:
             cols.update(lag_columns(lag_cols))
+        cols.update(blocks[0]())
+        return cols
+
+    def last_stage() -> dict[str, Column]:
+        cols = {**correlation_columns(), **max_ramp_column()}
         if include_rolling:
             cols.update(rolling_columns(("mean", "std", "min", "max"), rolling_cols))
         return cols
 
-    windowed = run_windows(df, WEEK_ROWS, [stage_one, lambda: max_ramp_column()], chunk_days=chunk_days)
+    windowed = run_windows(df, WEEK_ROWS, [stage_one, *blocks[1:], last_stage], chunk_days=chunk_days).drop(*helpers)
     scored = opportunity_score(windowed)
     parts = calendar_columns()
     row_wise = {**parts, **cyclical_columns(parts), **time_flag_columns(parts["hour"], parts["day_of_week"]),

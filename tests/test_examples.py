@@ -181,3 +181,36 @@ def test_sanitize_counts_infinities(spark):
     rows = sorted(out.collect(), key=lambda r: r.ts)
     assert [r.power_kw for r in rows] == [0.0, 0.0, 1.0, 0.0]
     assert obs.get["infinite_power_kw"] == 2
+
+
+def _brute_std(vals):
+    v = [x for x in vals if x is not None]
+    if len(v) < 2:
+        return None
+    m = sum(v) / len(v)
+    return math.sqrt(sum((x - m) ** 2 for x in v) / (len(v) - 1))
+
+
+def test_block_frames_equal_brute_force(spark):
+    # odd rows: nulls, a constant stretch and a jump
+    vals = [None, 3.0, 3.0, 3.0, 3.0, 3.0, None, 7.5, -2.0, 0.25] + [float((i * 37) % 11) for i in range(40)]
+    df = series(spark, vals)
+    out = feat.rolling_features(df, ["std", "min", "max"], cols=("power_kw",), windows=(4, 8, 12, 24))
+    for n in (4, 8, 12, 24):
+        frames = [vals[max(0, i - n + 1):i + 1] for i in range(len(vals))]
+        present = [[x for x in f if x is not None] for f in frames]
+        assert close(column(out, f"power_kw_rolling_std_{n}"), [_brute_std(f) for f in frames], 1e-9)
+        assert close(column(out, f"power_kw_rolling_min_{n}"), [min(p) if p else None for p in present])
+        assert close(column(out, f"power_kw_rolling_max_{n}"), [max(p) if p else None for p in present])
+    assert column(out, "power_kw_rolling_std_4")[5] == 0.0
+
+
+def test_block_chain_builds_every_length():
+    for n in (1, 4, 5, 17, 95, 96, 672):
+        chain = feat.block_chain(n)
+        assert chain[-1] == n
+        done = []
+        for m in chain:
+            parts = feat._split(m, done)
+            assert parts is None or (sum(parts) == m and all(p in done for p in parts))
+            done.append(m)
