@@ -8,11 +8,12 @@ are mapped back to the characters of the source text.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from bisect import bisect_right
+from functools import cache
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +100,7 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+@cache
 def characters() -> dict[int, str]:
     """Look-alike letters, full-width signs and digits of other scripts, each with its ASCII form."""
     import unicodedata
@@ -214,8 +216,6 @@ def mask(text: str, table: dict[int, str]) -> str:
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every identifier in the texts masked; null texts stay null, all else as it was."""
-    import pandas as pd
-
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
         table = characters()

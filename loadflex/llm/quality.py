@@ -88,6 +88,30 @@ def bucket_ratios(texts: DataFrame, trusted: DataFrame) -> list[float]:
             for n, t in zip(whole, liked)]
 
 
+def verdict(text: Column, ratios: list[float], threshold: float) -> Column:
+    """A struct of a text's statistics, its likeness to trusted documents, and whether to keep it."""
+    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
+
+    def from_words(words: Column) -> Column:
+        ratio = F.aggregate(buckets(words), F.lit(0.0), lambda total, b: total + F.get(table, b))
+        return F.struct(F.size(words).cast("long").alias("n_words"),
+                        F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+                        repeated_words(words).cast("long").alias("n_repeat_words"),
+                        F.coalesce(ratio / (2 * F.nullif(F.size(words), F.lit(0))), F.lit(0.0)).alias("likeness"))
+
+    def judged(facts: Column) -> Column:
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
+        failed = (facts["n_words"] < MIN_WORDS) | (100 * facts["n_repeat_words"] > MAX_REPEAT_PERCENT * facts["n_words"])
+        return F.struct(
+            facts["n_words"].alias("n_words"), facts["word_chars"].alias("word_chars"),
+            (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
+            facts["n_repeat_words"].alias("n_repeat_words"), facts["likeness"].alias("likeness"), failed.alias("base_failed"),
+            (~failed & (facts["likeness"] >= threshold)).alias("kept"))
+
+    return let(let(words_of(text), from_words), judged)
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Statistics and verdict for every text of ``docs``.
@@ -97,24 +121,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
     fails them.  Repeated rows and null ids are kept; other columns are not read.
     """
     texts = texts_of(docs, id_col, text_col)
-    ratios = F.split(F.lit(",".join(f"{r:.4f}" for r in bucket_ratios(texts, trusted))), ",").cast("array<double>")
-    text = F.col("text")
+    return texts.select("doc_id", verdict(F.col("text"), bucket_ratios(texts, trusted), threshold).alias("verdict")).select("doc_id", "verdict.*")
 
-    def facts(words: Column) -> Column:
-        ratio = F.aggregate(buckets(words), F.lit(0.0), lambda total, b: total + F.get(ratios, b))
-        return F.struct(F.size(words).cast("long").alias("n_words"),
-                        F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                        repeated_words(words).cast("long").alias("n_repeat_words"),
-                        F.coalesce(ratio / (2 * F.nullif(F.size(words), F.lit(0))), F.lit(0.0)).alias("likeness"))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (texts.select("doc_id", let(words_of(text), facts).alias("facts"),
-                         (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-                         let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"))
-            .select("doc_id", "facts.n_words", "facts.word_chars", "n_symbols", "n_dup_lines", "facts.n_repeat_words", "facts.likeness")
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= threshold)))
+def good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    ratios = bucket_ratios(texts_of(docs, id_col, text_col), trusted)
+    return docs.where(verdict(F.coalesce(F.col(text_col), F.lit("")), ratios, threshold)["kept"])
 
 
 def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,6 +174,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return prints.join(groups, "bits", "left").select("doc_id", "bits", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the smallest id of each group of near duplicates, with all their columns.
+
+    Rows that share id and text count as one.  Rows without an id stay, one for each text.
+    """
+    first = near_duplicates(docs, shingle_words, max_bits, id_col, text_col).where("doc_id = component_id")
+    first = first.select(F.col("doc_id").alias(id_col)).distinct()
+    named = docs.where(F.col(id_col).isNotNull()).join(first, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return named.unionByName(docs.where(F.col(id_col).isNull()).dropDuplicates([text_col]))
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint and the group of near duplicates of every document."""
     return near_duplicates(read_documents(spark, tables_dir)).select(
