@@ -10,7 +10,9 @@ Neighbouring starts that share an anchor form a run.  Runs are sorted and groupe
 which spills to disk what memory doesn't hold:
 
 * Where two runs are equal throughout, all their starts repeat.
-* Where runs share an anchor but differ, the starts within them are compared one by one.
+* Where runs share an anchor but differ, one of each kind is split into shorter runs, whose
+  anchor is all that their strings have in common, and these are treated in the same way,
+  down to single starts.
 * All other starts are unique.
 
 Strings are compared by 64-bit hashes.
@@ -31,6 +33,9 @@ LENGTH = 200
 GRAM = 48
 #: Bytes that are hashed together; longer texts are taken in parts.
 BLOCK = 1 << 20
+#: A table of places is sent to all workers up to so many bytes, and joined by a shuffle beyond.
+SENT_BYTES = 48 << 20
+RUN = "key long, first long, n int, centre long, anchor long, content long"
 #: An odd multiplier and a random number for each byte value make the rolling hash.
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, "uint64")
@@ -73,7 +78,7 @@ def blocks(texts: list[bytes], length: int) -> Iterator[tuple[bytes, np.ndarray,
 
 
 def find_runs(texts: list[bytes], length: int, gram: int, rolling: RollingHash) -> Iterator[tuple[np.ndarray, ...]]:
-    """(text number, first start, starts, hash of the anchor, hash of all the run's bytes) of every run."""
+    """(text number, first start, starts, place of the anchor, its hash, hash of all the run's bytes) of every run."""
     for data, number, there, here, sizes in blocks(texts, length):
         block = np.frombuffer(data, "uint8")
         rolling.load(block)
@@ -97,57 +102,81 @@ def find_runs(texts: list[bytes], length: int, gram: int, rolling: RollingHash)
         end = end[:len(first)]
         first, end = first[inside[first]], end[inside[first]]
         part = np.searchsorted(here, first, "right") - 1
-        yield (number[part], first - here[part] + there[part], end - first, grams[anchor[first]].view("int64"),
+        shift = there[part] - here[part]
+        yield (number[part], first + shift, end - first, anchor[first] + shift, grams[anchor[first]].view("int64"),
                rolling(first, end + length - 1).view("int64"))
 
 
-def repeated_starts(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """(key, first, n): ranges of starts whose strings repeat, by the ``key`` of their text."""
-    keyed = texts.select(F.xxhash64("text").alias("doc_id"), "text")
-
-    def runs():
-        rolling = RollingHash(BLOCK + length)
+def with_places(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """``texts`` with the lists of ``places``, a stored table, joined by the texts' hash."""
+    size = places.agg(F.coalesce(F.sum(F.size("places") * 32 + 64), F.lit(0))).first()[0]
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    return keyed.join(F.broadcast(places) if size <= SENT_BYTES else places.hint("shuffle_hash"), "key", how)
 
-        def apply(keys, texts):
-            keys, found = np.array(keys, "int64"), list(find_runs([t.encode() for t in texts], length, gram, rolling))
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, "int64")] * 5
-            return dict(zip(("key", "first", "n", "anchor", "content"), [keys[columns[0]], *columns[1:]]))
-        return apply
 
-    runs = stored(map_texts(keyed, "key long, first long, n int, anchor long, content long", runs), "runs")
-    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("key", "first", "n")).alias("one"))
-    shared = stored(contents.join(contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("times").alias("all"))
-                                  .where("all > 1"), "anchor").drop("all"), "shared")
-    equal = runs.join(shared.where("times > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+def split_runs(texts: DataFrame, runs: DataFrame, length: int, starts: int) -> DataFrame:
+    """``runs`` cut into runs of up to ``starts`` starts, at fixed distances from their anchors."""
+    places = stored(runs.groupBy("key").agg(F.collect_list(F.struct("first", "n", "centre")).alias("places")), "places")
 
-    # Runs that share an anchor but differ: one of each content is taken apart into its starts.
-    apart = shared.where("contents > 1").select("one.*", (F.col("times") == 1).alias("open"))
-    apart = apart.groupBy("key").agg(F.collect_list(F.struct("first", "n", "open")).alias("runs"))
-    with_text = keyed.withColumnRenamed("doc_id", "key").join(apart.hint("shuffle_hash"), "key")
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rolling = RollingHash(4 * length)
 
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["key", "first", "open", "string"])
+        def pieces(key: int, data: np.ndarray, first: int, n: int, centre: int) -> tuple[np.ndarray, ...]:
+            # Cell c has the starts from centre - (c + 1) * starts + 1 to centre - c * starts.
+            cells = np.arange((centre - first) // starts, (centre - first - n + 1) // starts - 1, -1)
+            lowest, highest = centre - (cells + 1) * starts + 1, centre - cells * starts
+            begin, end = np.maximum(lowest, first), np.minimum(highest, first + n - 1) + 1
+            rolling.load(data[first:first + n + length - 1])
+            core = rolling(np.clip(highest - first, 0, None), lowest - first + length) if starts > 1 else None
+            content = rolling(begin - first, end - first + length - 1)
+            return np.full(len(cells), key), begin, end - begin, np.full(len(cells), centre), content if core is None else core, content
 
-    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling = RollingHash(4 * length)
         for batch in batches:
             rows: list[tuple] = []
-            for key, text, runs in zip(batch["key"].to_pylist(), batch["text"].to_pylist(), batch["runs"].to_pylist()):
+            for key, text, places in zip(batch["key"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist()):
                 data = np.frombuffer(text.encode(), "uint8")
-                for first, n, is_open in map(dict.values, runs):
-                    rolling.load(data[first:first + n + length - 1])
-                    strings = rolling(slice(0, n), slice(length, length + n)).view("int64")
-                    rows.append((np.full(n, key), np.arange(first, first + n), np.full(n, is_open), strings))
-                if len(rows) > 1000:
-                    yield batch_of(rows)
+                rows += [pieces(key, data, *place.values()) for place in places]
+                if len(rows) > 2000:
+                    yield run_batch(rows)
                     rows = []
             if rows:
-                yield batch_of(rows)
+                yield run_batch(rows)
+
+    return with_places(texts.select("text"), places, "inner").select("key", "text", "places").mapInArrow(split, RUN)
+
+
+def run_batch(rows: list[tuple]) -> pa.RecordBatch:
+    key, first, n, centre, anchor, content = (np.concatenate(c) for c in zip(*rows))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (
+        key, first, n.astype("int32"), centre, anchor.view("int64"), content.view("int64"))],
+        ["key", "first", "n", "centre", "anchor", "content"])
+
+
+def repeated_starts(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """(key, first, n): ranges of starts whose strings repeat, by the hash of their text."""
+    def find():
+        rolling = RollingHash(BLOCK + length)
+
+        def apply(keys, texts):
+            keys, found = np.array(keys, "int64"), list(find_runs([t.encode() for t in texts], length, gram, rolling))
+            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, "int64")] * 6
+            return dict(zip(("key", "first", "n", "centre", "anchor", "content"), [keys[columns[0]], *columns[1:]]))
+        return apply
 
-    single = stored(with_text.mapInArrow(starts, "key long, first long, open boolean, string long"), "starts")
-    again = single.groupBy("string").count().where("count > 1").select("string")
-    found = single.where("open").join(again, "string", "left_semi").select("key", "first", F.lit(1).alias("n"))
-    return equal.select("key", "first", "n").union(found)
+    runs = map_texts(texts.select(F.xxhash64("text").alias("doc_id"), "text"), RUN, find)
+    found = []
+    for starts in (length // 12 + 1, 1, 0):  # in a run after each split; its strings have to overlap
+        runs = stored(runs, "runs")
+        shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+        runs = stored(runs.join(shared, "anchor", "left_semi"), "shared_runs")
+        contents = stored(runs.groupBy("anchor", "content").agg(
+            F.count("*").alias("times"), F.min(F.struct("key", "first", "n", "centre")).alias("one")), "contents")
+        equal = contents.where("times > 1").select("anchor", "content")
+        found.append(runs.join(equal, ["anchor", "content"], "left_semi").select("key", "first", "n"))
+        if starts:
+            differ = contents.groupBy("anchor").count().where("count > 1").select("anchor")
+            runs = split_runs(texts, contents.join(differ, "anchor", "left_semi").select("one.*"), length, starts)
+    return found[0].union(found[1]).union(found[2])
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
@@ -159,13 +188,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
     null ids are kept; other columns are not read.
     """
     texts = texts_of(docs, id_col, text_col)
-    ranges = repeated_starts(texts, length, gram).groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("ranges"))
-    joined = texts.withColumn("key", F.xxhash64("text")).join(ranges.hint("shuffle_hash"), "key", "left")
+    places = stored(repeated_starts(texts, length, gram).groupBy("key").agg(
+        F.collect_set(F.struct("first", "n")).alias("places")), "places")
+    joined = with_places(texts, places, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows = []
-            for text, ranges in zip(batch["text"], batch["ranges"]):
+            for text, ranges in zip(batch["text"], batch["places"]):
                 data, at, spans, kept = text.as_py().encode(), 0, 0, []
                 for first, n in sorted((r["first"], r["n"]) for r in ranges.as_py() or ()):
                     if first > at or not spans:
@@ -177,7 +207,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c) for c in zip(*rows))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return joined.select("doc_id", "text", "ranges").mapInArrow(
+    return joined.select("doc_id", "text", "places").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
