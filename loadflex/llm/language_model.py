@@ -25,7 +25,7 @@ from .corpus import map_texts, read_documents, stored, texts_of
 
 #: Words whose counts every worker holds, and how many of them are classes of their own.
 COMMON_WORDS = 200_000
-CLASSES = 2048
+CLASSES = 1024
 #: Bits of the filter for each of its entries, and probes for each.
 BITS, PROBES = 12, 8
 #: Stands for the end of a text, which counts as a word; no word holds a line break.
@@ -140,7 +140,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Mode
 
     counts = stored(map_texts(texts, "word long, n long", words).groupBy("word").agg(F.sum("n").alias("n")), "words")
     totals = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().to_pandas()
     common["class"] = np.where(np.arange(len(common)) < CLASSES - 1, np.arange(len(common)) + 1, 0)
     common = common.sort_values("word")
     known, word_counts, classes = (common[c].to_numpy("int64") for c in ("word", "n", "class"))
@@ -158,7 +158,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Mode
         return apply
 
     # At most CLASSES squared rows.
-    bigrams = map_texts(texts, "pair long, n long", pairs).groupBy("pair").agg(F.sum("n").alias("n")).toPandas().astype("int64")
+    bigrams = map_texts(texts, "pair long, n long", pairs).groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     before, seen = bigrams["pair"].to_numpy() // CLASSES, BigramFilter.count(BigramFilter.level(bigrams["n"].to_numpy()))
     return Model(known, word_counts, classes, shares, np.bincount(before, minlength=CLASSES), np.bincount(before, seen, CLASSES),
                  BigramFilter(bigrams["pair"].to_numpy(), bigrams["n"].to_numpy()), totals[1], totals[0], counts)
