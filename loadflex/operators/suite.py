@@ -107,7 +107,7 @@ def oversample(train: DataFrame, method: str, features: Sequence[str]) -> DataFr
 def _class_weights(rows: DataFrame, preset: str, advanced: bool) -> DataFrame:
     kind = CLASS_WEIGHTS[preset]
     if kind == "effective" and advanced:
-        return effective_number_weights(rows, by=()).select("dr_flag", F.col("penalized_weight").alias("weight"))
+        return effective_number_weights(rows, by=()).select("dr_flag", "weight")
     if kind == "majority":
         return majority_ratio_weights(rows, by=()).select("dr_flag", "weight")
     return balanced_weights(rows, by=()).select("dr_flag", "weight")
@@ -148,7 +148,7 @@ def train_suite(prepared: DataFrame, config: SuiteConfig, run_id: int = 0, scope
     train = prepared.where(F.col("split") == TRAIN)
     validation = prepared.where(F.col("split") == VALIDATION)
     if config.feature_selection:
-        top = models.select_top_features(train, names, config.n_features, max_trees=config.max_rounds)
+        top = models.select_top_features(train, names, config.n_features)
         names = [r["feature"] for r in top.orderBy("rank").collect()]
     result = SuiteResult(features=names)
     tables = []
@@ -185,7 +185,7 @@ def train_suite(prepared: DataFrame, config: SuiteConfig, run_id: int = 0, scope
         # The cascade's second stage learns from training events only; without any there is
         # nothing to learn, and the scope reports no cascade.
         if config.use_cascade and not rows.where(F.col("dr_flag") != 0).isEmpty():
-            cascade = models.fit_cascade(rows, names, validation, max_rounds=rounds)
+            cascade = models.fit_cascade(fit_rows, names, validation, max_rounds=rounds)
             result.models[("classification", CASCADE)] = cascade
             scored = scored.unionByName(_flag_scores(cascade, validation, CASCADE, VALIDATION))
         tables.append(_classification_table(scored))
