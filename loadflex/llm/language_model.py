@@ -1,15 +1,15 @@
 """Log probabilities of texts under a smoothed bigram model of the corpus.
 
-The model knows every word's exact count.  The most frequent words are classes of their own,
-all others share one, and bigrams are counted between classes: so there are at most as many
-as the square of their number, however large the corpus.  Those counts are held in a
-log-frequency Bloom filter: a count is rounded to a power of two, and the filter gets the
-bigram once for each power up to it.  Workers receive the filter and find a count by probing
-for one power after another until one is missing.  Unseen bigrams get what Witten-Bell
-smoothing takes from the seen ones, dealt out by the words' own frequencies.
-
-Counts of the commonest words travel with the filter.  All others are joined, and their
-words are by definition spread thinly.
+The model knows the exact count of every word, and a count of every bigram that is rounded to
+a power of two.  Seen and unseen bigrams share a word's followers by Witten-Bell smoothing:
+what it takes from the seen ones is dealt out by the words' own frequencies.  A text's score
+is therefore a sum over its words, plus a gain for each bigram that was seen.
+
+The most frequent words and bigrams are sent to every worker.  All others stay in tables.
+Bigrams are dealt into shards by their hash, and so are the questions of the texts that are
+scored.  A task puts the bigrams of a shard into a log-frequency Bloom filter, which gets each
+once for every power of two up to its count, and finds a count by probing for one power after
+another until one is missing.  So no filter grows with the corpus, only their number.
 """
 
 from __future__ import annotations
@@ -17,19 +17,27 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .corpus import map_texts, read_documents, stored, texts_of
 
-#: Words whose counts every worker holds, and how many of them are classes of their own.
-COMMON_WORDS = 200_000
-CLASSES = 1024
-#: Bits of the filter for each of its entries, and probes for each.
+#: Words and bigrams whose counts every worker holds, at most.
+COMMON_WORDS = 1_000_000
+COMMON_PAIRS = 1_000_000
+#: Characters of scored or learned text for each shard of the other bigrams.
+SHARD_CHARS = 4_000_000
+#: Bits of a filter for each of its entries, and probes for each.
 BITS, PROBES = 12, 8
 #: Stands for the end of a text, which counts as a word; no word holds a line break.
 END = b"\n"
+#: A question for a bigram's count: its text's place in the batch, and what smoothing adds to the count.
+QUESTION = np.dtype([("text", "<u2"), ("pair", "<i8"), ("chance", "<f4")])
+#: Follows all hashes in a sorted array, so that every search ends within it.
+LAST = np.iinfo("int64").max
 
 
 def hashes_of(text: str) -> np.ndarray:
@@ -47,8 +55,20 @@ def joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(each), np.cumsum([len(h) for h in each])
 
 
+def preceding(words: np.ndarray) -> np.ndarray:
+    """The word before each; a text begins as if after another's end, which is also the last word here."""
+    return np.roll(words, 1)
+
+
+def pairs_of(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Hashes of bigrams."""
+    mixed = before.view("uint64") * np.uint64(0x9E3779B97F4A7C15) + after.view("uint64")
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))).view("int64")
+
+
 class BigramFilter:
-    """A log-frequency Bloom filter for counts of class pairs."""
+    """A log-frequency Bloom filter for counts of bigrams."""
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray):
         levels = self.level(counts)
@@ -87,85 +107,82 @@ class BigramFilter:
 
 
 class Model(NamedTuple):
-    """Everything but the counts of rare words, which stay in the table ``counts`` (word, n).
+    """Arrays of the common words and bigrams, sorted by hash, and tables of all.
 
-    Arrays by word follow ``words``, the sorted hashes of the common ones; arrays by class
-    have the class of all other words first.
+    ``counts`` has (word, n, followers, total): how often a word was seen, how many distinct
+    words followed it, and how often any did by the rounded counts.  ``bigrams`` has (pair, n)
+    of those that are not among ``pairs``.
     """
 
     words: np.ndarray
     word_counts: np.ndarray
-    classes: np.ndarray
-    shares: np.ndarray     # of all words, by class
-    followers: np.ndarray  # distinct classes seen after each class
-    totals: np.ndarray     # how often any was, as the filter counts
-    bigrams: BigramFilter
+    followers: np.ndarray
+    totals: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray  # rounded as the filters do
     tokens: int
     distinct: int
     counts: DataFrame
+    bigrams: DataFrame
 
-    def common(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place among the common ones, and whether it is one."""
-        at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
-        return at, (self.words[at] == hashes) if len(self.words) else np.zeros(len(hashes), bool)
 
-    def log_bigrams(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """log10 of the probability that a class follows another."""
-        seen = BigramFilter.count(self.bigrams.levels(before * CLASSES + after))
-        new = np.maximum(self.followers[before], 1)
-        return np.log10((seen + new * self.shares[after]) / (self.totals[before] + new))
+def find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's place in a sorted array that ends with LAST, and whether it is there."""
+    at = np.searchsorted(known, hashes)
+    return at, known[at] == hashes
 
 
-def classes_of(hashes: np.ndarray, model_words: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    at = np.minimum(np.searchsorted(model_words, hashes), len(model_words) - 1)
-    return np.where(model_words[at] == hashes, classes[at], 0)
+def level_of(count: str) -> Column:
+    """As BigramFilter.level: the number of binary digits."""
+    return F.length(F.bin(count))
 
 
-def preceding(classes: np.ndarray, ends: np.ndarray, end_class: int) -> np.ndarray:
-    """The class before each word; a text begins as if after another's end."""
-    before = np.concatenate([[end_class], classes[:-1]])
-    before[ends[:-1]] = end_class
-    return before
+def most_frequent(table: DataFrame, most: int) -> int:
+    """The least power of two that at most ``most`` rows of the table reach with their count ``n``."""
+    least = 1 << 62
+    for row in table.groupBy(level_of("n").alias("level")).count().orderBy(F.desc("level")).collect():
+        most -= row["count"]
+        if most < 0:
+            break
+        least = 1 << (row["level"] - 1)
+    return least
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
-    """Count all words and class bigrams of ``docs``; null texts count as empty ones."""
-    texts = texts_of(docs, id_col, text_col)
-
-    def words():
-        def apply(ids, texts):
-            found, n = np.unique(joined(texts)[0], return_counts=True)
-            return {"word": found, "n": n}
-        return apply
-
-    counts = stored(map_texts(texts, "word long, n long", words).groupBy("word").agg(F.sum("n").alias("n")), "words")
-    totals = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().to_pandas()
-    common["class"] = np.where(np.arange(len(common)) < CLASSES - 1, np.arange(len(common)) + 1, 0)
-    common = common.sort_values("word")
-    known, word_counts, classes = (common[c].to_numpy("int64") for c in ("word", "n", "class"))
-    shares = np.bincount(classes, word_counts + 1.0, CLASSES)
-    shares[0] += totals[1] + totals[0] + 1 - shares.sum()
-    shares /= totals[1] + totals[0] + 1
-    end_class = int(classes_of(np.array([end_hash()]), known, classes)[0]) if len(known) else 0
-
+    """Count all words and bigrams of ``docs``; null texts count as empty ones."""
     def pairs():
         def apply(ids, texts):
-            hashes, ends = joined(texts)
-            after = classes_of(hashes, known, classes)
-            found, n = np.unique(preceding(after, ends, end_class) * CLASSES + after, return_counts=True)
-            return {"pair": found, "n": n}
+            after = joined(texts)[0]
+            before = preceding(after)
+            found, first, n = np.unique(pairs_of(before, after), return_index=True, return_counts=True)
+            return {"word": before[first], "pair": found, "n": n}
         return apply
 
-    # At most CLASSES squared rows.
-    bigrams = map_texts(texts, "pair long, n long", pairs).groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    before, seen = bigrams["pair"].to_numpy() // CLASSES, BigramFilter.count(BigramFilter.level(bigrams["n"].to_numpy()))
-    return Model(known, word_counts, classes, shares, np.bincount(before, minlength=CLASSES), np.bincount(before, seen, CLASSES),
-                 BigramFilter(bigrams["pair"].to_numpy(), bigrams["n"].to_numpy()), totals[1], totals[0], counts)
-
-
-def end_hash() -> int:
-    return int(hashes_of("")[0])
+    bigrams = stored(map_texts(texts_of(docs, id_col, text_col), "word long, pair long, n long", pairs)
+                     .groupBy("word", "pair").agg(F.sum("n").alias("n")), "bigrams")
+    # Each word, and each end, comes before exactly one other.
+    counts = stored(bigrams.groupBy("word").agg(
+        F.sum("n").alias("n"), F.count("*").alias("followers"), F.sum((1.5 * F.pow(F.lit(2.0), level_of("n")) - 1) / 2).alias("total")), "words")
+    totals = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    common = counts.where(F.col("n") >= most_frequent(counts, COMMON_WORDS)).toArrow().to_pandas().sort_values("word")
+    least = most_frequent(bigrams, COMMON_PAIRS)
+    frequent = bigrams.where(F.col("n") >= least).select("pair", "n").toArrow().to_pandas().sort_values("pair")
+    return Model(np.append(common["word"].to_numpy("int64"), LAST), *(np.append(common[c].to_numpy("float64"), 0) for c in ("n", "followers", "total")),
+                 np.append(frequent["pair"].to_numpy("int64"), LAST), np.append(BigramFilter.count(BigramFilter.level(frequent["n"].to_numpy())), 0),
+                 totals[1], totals[0], counts, bigrams.where(F.col("n") < least).select("pair", "n"))
+
+
+def answer(questions: pa.Table, bigrams: pa.Table) -> pa.Table:
+    """The gains of a shard's questions, summed by row."""
+    single, batches = (questions.filter(f(questions["packed"])) for f in (pc.is_null, pc.is_valid))
+    parts = batches["packed"].to_pylist()
+    packed = np.frombuffer(b"".join(parts), QUESTION)
+    first = np.repeat(batches["row"].to_numpy(), [len(p) // QUESTION.itemsize for p in parts])
+    rows = np.concatenate([first + packed["text"], single["row"].to_numpy()])
+    pairs, chances = (np.concatenate([packed[c], single[c].to_numpy()]) for c in ("pair", "chance"))
+    seen = BigramFilter.count(BigramFilter(bigrams["pair"].to_numpy(), bigrams["n"].to_numpy()).levels(pairs))
+    found, at = np.unique(rows, return_inverse=True)
+    return pa.table({"row": found, "gain": np.bincount(at, np.log10(1 + seen / chances), len(found))})
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,38 +192,81 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     word counts alone, each with one added.  Null and empty texts consist of their end.
     Repeated rows and null ids are kept; other columns are not read.
     """
-    local, all_counts = model._replace(counts=None), float(model.tokens + model.distinct + 1)
-    end_class = int(classes_of(np.array([end_hash()]), model.words, model.classes)[0]) if len(model.words) else 0
-    shared = docs.sparkSession.sparkContext.broadcast(local)
+    texts, all_counts = texts_of(docs, id_col, text_col), float(model.tokens + model.distinct + 1)
+    chars = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    shards = 1 + max(chars, 6 * model.tokens) // SHARD_CHARS
+    shared = docs.sparkSession.sparkContext.broadcast(model._replace(counts=None, bigrams=None))
 
     def start():
         model, done, task = shared.value, 0, TaskContext.get().partitionId() << 33
+        base_scores = np.log10((model.word_counts + 1) / all_counts)
+        unseen = np.log10(np.maximum(model.followers, 1) / np.maximum(model.followers + model.totals, 1))
 
         def apply(ids, texts):
             nonlocal done
             hashes, ends = joined(texts)
             starts = np.concatenate([[0], ends[:-1]])
-            at, common = model.common(hashes)
-            classes = np.where(common, model.classes[at], 0) if len(model.words) else np.zeros(len(hashes), "int64")
-            base = np.where(common, np.log10((model.word_counts[at] + 1) / all_counts), 0.0) if len(model.words) else np.zeros(len(hashes))
-            # A word without a class of its own takes its part of what their common class gets.
-            score = model.log_bigrams(preceding(classes, ends, end_class), classes)
-            score += np.where(classes == 0, base - np.log10(model.shares[0]), 0.0)
-            rare = [hashes[a:b][~common[a:b]] for a, b in zip(starts, ends)]
-            first, done = task + done, done + len(ids)
-            return {"row": first + np.arange(len(ids)), "doc_id": ids, "n_tokens": ends - starts,
+            rows = task + done + np.arange(len(ids))
+            done += len(ids)
+            at, common = find(model.words, hashes)
+            base = np.where(common, base_scores[at], 0.0)
+            score = base + np.where(common, unseen[at], 0.0)
+            # Chances lack the parts of rare words.
+            before, after_rare, before_rare = preceding(hashes), ~common, preceding(~common)
+            chance = np.where(common, (model.word_counts[at] + 1) / all_counts, 1.0) * preceding(np.where(common, model.followers[at], 1.0))
+            pairs = pairs_of(before, hashes)
+            place, held = find(model.pairs, pairs)
+            rare = after_rare | before_rare
+            score += np.where(held & ~rare, np.log10(1 + model.pair_counts[place] / chance), 0.0)
+
+            of = np.repeat(np.arange(len(ids)), ends - starts)
+            open_ = np.flatnonzero(~held & ~rare)
+            shard = pairs[open_] % shards
+            open_ = open_[np.argsort(shard, kind="stable")]
+            questions = np.empty(len(open_), QUESTION)
+            questions["text"], questions["pair"], questions["chance"] = of[open_], pairs[open_], chance[open_]
+            parts = np.split(questions, np.cumsum(np.bincount(shard, minlength=shards))[:-1])
+            unusual = [[] for _ in ids]
+            for i in np.flatnonzero(rare).tolist():
+                unusual[of[i]].append({
+                    "pair": pairs[i], "chance": chance[i], "seen": model.pair_counts[place[i]] if held[i] else None,
+                    "before": before[i] if before_rare[i] else None, "after": hashes[i] if after_rare[i] else None})
+            return {"row": rows, "doc_id": ids, "n_tokens": ends - starts,
                     "n_known": np.add.reduceat(common.astype("int64"), starts), "base_score": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(score, starts), "rare": rare}
+                    "score": np.add.reduceat(score, starts), "rare": unusual,
+                    # The questions of all these texts travel with the first.
+                    "questions": [[p.tobytes() for p in parts], *[[]] * (len(ids) - 1)]}
         return apply
 
-    scored = stored(map_texts(texts_of(docs, id_col, text_col),
-                              "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>",
-                              start), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / all_counts)).alias("rest")))
-    return (scored.drop("rare").join(rare, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-                    *((F.col(c) + F.coalesce("rest", F.lit(0.0))).alias(c) for c in ("base_score", "score"))))
+    scored = stored(map_texts(texts, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
+                                     "rare array<struct<pair: long, chance: double, seen: double, before: long, after: long>>, "
+                                     "questions array<binary>", start), "scored")
+    rare = scored.select("row", F.inline("rare"))
+    share = (F.coalesce("n", F.lit(0)) + 1) / all_counts
+    after = rare.where("after is not null").join(model.counts.withColumnRenamed("word", "after"), "after", "left")
+    words = after.select("row", F.col("n").isNotNull().cast("long").alias("known"), F.log10(share).alias("base"),
+                         (F.log10(share) + F.coalesce(F.log10(F.col("followers") / (F.col("followers") + F.col("total"))), F.lit(0.0))).alias("gain"))
+    # A bigram with an unknown word was never seen, so the joins may drop it.
+    columns = ["row", "pair", "seen", "before", "chance"]
+    pairs = after.where("n is not null").withColumn("chance", F.col("chance") * share).select(*columns).union(
+        rare.where("after is null").select(*columns))
+    pairs = stored(pairs.where("before is not null").join(model.counts.withColumnRenamed("word", "before"), "before")
+                   .withColumn("chance", F.col("chance") * F.col("followers")).select(*columns)
+                   .union(pairs.where("before is null")), "rare_bigrams")
+
+    shard = F.pmod("pair", F.lit(shards)).cast("int").alias("shard")
+    none = F.lit(None)
+    questions = (scored.select("row", F.posexplode("questions").alias("shard", "packed")).where(F.length("packed") > 0)
+                 .select("shard", "packed", "row", none.cast("long").alias("pair"), none.cast("double").alias("chance"))
+                 .union(pairs.where("seen is null").select(shard, none.cast("binary"), "row", "pair", "chance")))
+    gains = (questions.groupBy("shard").cogroup(model.bigrams.select(shard, "pair", "n").groupBy("shard"))
+             .applyInArrow(answer, "row long, gain double")
+             .union(pairs.where("seen is not null").select("row", F.log10(1 + F.col("seen") / F.col("chance")))))
+    rest = (words.union(gains.select("row", F.lit(0).cast("long"), F.lit(0.0), "gain"))
+            .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "gain"))))
+    return (scored.select("row", "doc_id", "n_tokens", "n_known", "base_score", "score").join(rest, "row", "left")
+            .select("doc_id", "n_tokens", *((F.col(c) + F.coalesce(more, F.lit(0))).alias(c) for c, more in (
+                ("n_known", "known"), ("base_score", "base"), ("score", "gain")))))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -274,6 +274,37 @@ def test_language_model(docs, texts, monkeypatch):
     assert all(r["score"] < 0 for r in rows)
 
 
+@pytest.mark.parametrize("common", [(5, 10), (200_000, 0), (200_000, 1_000_000)])
+def test_language_model_counts_bigrams_of_all_words(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", common[0])
+    monkeypatch.setattr(language_model, "COMMON_PAIRS", common[1])
+    monkeypatch.setattr(language_model, "SHARD_CHARS", 5000)
+    # Made-up texts of 3000 words that are all as frequent; each is followed by the next one.
+    train = [" ".join(f"w{j % 3000}" for j in range(i, i + 50)) for i in range(0, 3000, 10)]
+    asked = [f"w{i} w{i + step}" for i in range(0, 2900, 29) for step in (1, 7)] + ["w1 new w2", ""]
+    model = language_model.fit(spark.createDataFrame(list(enumerate(train)), "doc_id long, text string"))
+    rows = language_model.score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()
+
+    words = [[*t.split(), "\n"] for t in train]
+    seen = Counter(pair for ws in words for pair in zip(["\n", *ws], ws))
+    counts, followers, totals = Counter(w for ws in words for w in ws), Counter(), Counter()
+    for (before, _), n in seen.items():
+        seen[before, _] = (1.5 * 2 ** n.bit_length() - 1) / 2
+        followers[before] += 1
+        totals[before] += seen[before, _]
+
+    def log_probability(text):
+        ws, total = [*text.split(), "\n"], sum(counts.values()) + len(counts) + 1
+        return sum(math.log10((seen[b, a] + max(followers[b], 1) * (counts[a] + 1) / total) / (totals[b] + max(followers[b], 1)))
+                   for b, a in zip(["\n", *ws], ws))
+
+    assert len(rows) == len(asked)
+    wrong = [r for r in rows if abs(r["score"] - log_probability(asked[r["doc_id"]])) > 1e-6]
+    assert len(wrong) <= 0.05 * len(rows)  # a Bloom filter takes a few unseen bigrams for seen ones
+    scores = {r["doc_id"]: r["score"] for r in rows}
+    assert np.mean([scores[i] > scores[i + 1] + 1 for i in range(0, 200, 2)]) > 0.95
+
+
 def test_bigram_filter_holds_every_count():
     draw = np.random.default_rng(1)
     pairs, counts = np.unique(draw.integers(0, 1 << 20, 5000)), draw.integers(1, 5000, 5000)
