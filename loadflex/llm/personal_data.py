@@ -51,6 +51,7 @@ PLAIN_DOMAIN = re.compile(r"\s[A-Za-z0-9-]+\.[A-Za-z]{2}")
 #: A word that is a mailbox rather than prose: it holds a digit, dot or underscore.
 MAILBOX = re.compile(r"[A-Za-z0-9%+-]*[0-9._][A-Za-z0-9._%+-]*$")
 NUMBER_AHEAD = re.compile(rf"\s?(?:[0-9]|(?:{'|'.join(SPELLED)})\b)", re.IGNORECASE)
+SPELLED_AHEAD = re.compile(rf"\s(?:{'|'.join(SPELLED)})\b", re.IGNORECASE)
 LATIN = re.compile(r"[\x00-ɏ]*")
 
 
@@ -135,7 +136,8 @@ def rewrite(text: str, match: re.Match) -> tuple[int, int, str] | None:
     if kind is None:
         return start, end, ""
     if kind == "digit":
-        return start, end, SPELLED[match[0].lower()]
+        # Spelled digits in a row make one number.
+        return start, end + bool(SPELLED_AHEAD.match(text, end)), SPELLED[match[0].lower()]
     if kind == "plus":
         return (start, end + text[end:end + 1].isspace(), "+") if NUMBER_AHEAD.match(text, end) else None
     before, after = text[start - 1:start].isspace(), text[end:end + 1].isspace()

@@ -126,6 +126,8 @@ def test_plain_personal_data():
     ("mail jane.doe (at) mail dot example dot org now", "mail <email> now"),
     ("jоhn@exаmple.com", "<email>"),
     ("ip 10 dot 1 dot 2 dot 3", "ip <ip>"),
+    ("ip one nine two dot one six eight dot one dot one now", "ip <ip> now"),
+    ("one two dogs", "one two dogs"),
     ("call plus four nine one seven two 555 01 99 now", "call <phone> now"),
     ("４１１１ 1111 1111 1111", "<card>"),
     ("look at example.com, at one dot", "look at example.com, at one dot"),
