@@ -66,16 +66,18 @@ class PieceEncoder:
 
     ``keep`` makes what is remembered of a piece from its ids: ``packed`` bytes, or ``len``
     where only counts matter.  A memory starts afresh once it holds more than
-    ``remembered`` pieces.
+    ``remembered`` pieces.  With ``special_as_text``, special strings inside texts are
+    ordinary text.
     """
 
-    def __init__(self, path: str, keep=packed, remembered: int = 600_000):
+    def __init__(self, path: str, keep=packed, remembered: int = 600_000, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = special_as_text
         self.remembered = remembered
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
@@ -83,7 +85,7 @@ class PieceEncoder:
         pattern = next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split"), None)
         self.split = re.compile(SPLITS[pattern]).findall if pattern in SPLITS else None
         self.lowers = "Lowercase" in json.dumps(parts["normalizer"])
-        self.special = [t["content"] for t in parts["added_tokens"]]
+        self.special = [] if special_as_text else [t["content"] for t in parts["added_tokens"]]
         self.symbols = byte_symbols()
         self.pieces, self.parts = Memory(self._piece, keep), Memory(self._part, keep)
 
