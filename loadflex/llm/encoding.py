@@ -16,8 +16,10 @@ import re
 
 import numpy as np
 
-#: Texts whose normal form and character classes are the same in every Unicode version.
-PLAIN = re.compile(r"[\t\n\r\x20-\x7e\xa0-ɏ]*")
+#: Characters beyond ASCII whose normal form and classes are the same in every Unicode version, and
+#: whose small letters are among them; some African capitals have theirs further on.
+LATIN = "".join(c for c in map(chr, range(0xA0, 0x250)) if max(c.lower()) < "\u0250")
+PLAIN = re.compile(rf"[\t\n\r\x20-\x7e{LATIN}]*")
 #: Parts of any text: white space with the visible characters after it.  The four ASCII
 #: separators (1C-1F) count as visible here, as they do for the tokenizers.
 PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")

@@ -54,6 +54,15 @@ def test_encoder_equals_the_library(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
 
 
+@pytest.mark.parametrize("name", [packing.TOKENIZER, token_files.TOKENIZER])
+def test_encoder_equals_the_library_for_every_latin_character(name):
+    encoder = PieceEncoder(tokenizer_path(name))
+    for c in map(chr, range(1, 0x2B0)):
+        for text in (f"oa{c}", f"ab{c}cd {c}{c} 1{c}.", c):
+            ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text
+
+
 def test_token_counts(docs, texts):
     path = tokenizer_path(token_counts.TOKENIZER)
     library = PieceEncoder(path).tokenizer
