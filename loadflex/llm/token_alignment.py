@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,23 +26,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .corpus import read_documents, stored, texts_of
-from .encoding import Memory, PieceEncoder, packed, tokenizer_path
+from .encoding import PieceEncoder, tokenizer_path
 
 #: Byte-level vocabulary (A) and vocabulary of pieces with byte fallback (B).
 TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: Ends that one piece of a merge takes, from both lists together.
 PIECE_ENDS = 1 << 14
 #: Characters of the texts that are merged and counted together, if each is shorter.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 20
+#: Distinct parts of texts whose ids a task remembers, for each tokenizer.
+REMEMBERED = 250_000
 #: Parts of a text that start with blanks, or with the sign that stands for them in the model.
 BLANK_PART = re.compile("[ ▁]+[^ ▁]*")
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as unsigned 32-bit integers; for the few ids of a word, quicker than through numpy."""
+    return array("I", ids).tobytes()
+
+
 class ByteTokens:
-    """Ids and token bytes of a byte-level tokenizer; special strings are ordinary text to it."""
+    """Ids and token bytes of a byte-level tokenizer; special strings are ordinary text to it.
+
+    Without a normalizer, such a tokenizer keeps every byte of a text.
+    """
 
     def __init__(self, path: str):
-        self.encoder = PieceEncoder(path, special_as_text=True)
+        self.encoder = PieceEncoder(path, packed, REMEMBERED, special_as_text=True)
+        if self.encoder.tokenizer.normalizer:
+            raise ValueError(f"the tokenizer in {path} changes texts")
         value = {chr(symbol): byte for byte, symbol in self.encoder.symbols.items()}
         vocabulary = self.encoder.tokenizer.get_vocab(with_added_tokens=False)
         self.bytes = [b""] * (1 + max(self.encoder.tokenizer.get_vocab().values()))
@@ -55,7 +68,7 @@ class ByteTokens:
 class PieceTokens:
     """Ids and token bytes of a sentencepiece model, which puts a blank before the text."""
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
@@ -64,16 +77,27 @@ class PieceTokens:
                       for i, p in enumerate(pieces)]
         # Where a piece holds a blank after another character, only whole texts can be encoded.
         self.apart = "▁" in pieces and not any(re.search("[^▁]▁", p) for p in pieces)
-        self.remembered = remembered
-        # The model adds the first blank of a part itself, but not to an empty text.
-        self.parts = Memory(lambda part: self.model.encode(part[1:]) or [pieces.index("▁")], packed)
-
-    def encode(self, text: str) -> bytes:
-        if not self.apart:
-            return packed(self.model.encode(text))
-        if len(self.parts) > self.remembered:
+        self.blank = [pieces.index("▁")] if self.apart else []
+        self.parts: dict[str, bytes | None] = {}
+
+    def learn(self, parts: list[str]) -> None:
+        """Remember the packed ids of parts with their first blank, or None where they change the part.
+
+        The model adds the first blank itself, but not to an empty text.
+        """
+        for part, ids in zip(parts, self.model.encode([p[1:] for p in parts], num_threads=1)):
+            ids = ids or self.blank
+            same = b"".join(map(self.bytes.__getitem__, ids)) == part.encode()
+            self.parts[part] = packed(ids) if same else None
+
+    def encode(self, texts: list[str]) -> list[bytes | None]:
+        """Packed ids of each text, or None if their bytes are not those of the text after a blank."""
+        parts = [BLANK_PART.findall(" " + t) if self.apart else [" " + t] for t in texts]
+        if len(self.parts) > REMEMBERED:
             self.parts.clear()
-        return b"".join(map(self.parts.__getitem__, BLANK_PART.findall(" " + text)))
+        self.learn(list(set().union(*parts) - self.parts.keys()))
+        found = [list(map(self.parts.__getitem__, p)) for p in parts]
+        return [None if None in f else b"".join(f) for f in found]
 
 
 def merge_pieces(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,19 +144,14 @@ class Aligner:
         self.texts = [[f"{i}{end}" for end in ("," + last) for i in range(len(side.bytes))]
                       for side, last in zip(self.sides, "|;")]
 
-    def tokens(self, text: str) -> tuple[bytes, bytes]:
-        """Packed ids of both tokenizers, or none if either's bytes differ from the text's."""
-        if not text:
-            return b"", b""
-        ids, wanted = [side.encode(text) for side in self.sides], b" " + text.encode()
-        for side, found in zip(self.sides, ids):
-            if b"".join(map(side.bytes.__getitem__, np.frombuffer(found, "<u4").tolist())) != wanted:
-                return b"", b""
-        return tuple(ids)
+    def tokens(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Packed ids of both tokenizers, or none where a text is empty or its bytes are changed."""
+        return [(self.sides[0].encode(text), pieces) if text and pieces is not None else (b"", b"")
+                for text, pieces in zip(texts, self.sides[1].encode(texts))]
 
     def align(self, texts: list[str]) -> dict:
-        """Per text n_a, n_b, n_groups and groups_sha256; per link its text and its two ids."""
-        found = [self.tokens(text) for text in texts]
+        """Per text n_a, n_b, n_groups and groups_sha256; per link, in order, its two ids."""
+        found = self.tokens(texts)
         ids = [np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*found)]
         counts = [np.array([len(f) // 4 for f in side]) for side in zip(*found)]
         ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids)]
@@ -141,7 +160,7 @@ class Aligner:
         groups = np.bincount(text_of, minlength=len(texts))
         hashes = self.hashes(ids, shared, groups)
         return {"n_a": counts[0], "n_b": counts[1], "n_groups": groups, "groups_sha256": hashes,
-                "text": text_of, "a": ids[0][shared[0]], "b": ids[1][shared[1]]}
+                "a": ids[0][shared[0]], "b": ids[1][shared[1]]}
 
     def hashes(self, ids: list[np.ndarray], shared: tuple, groups: np.ndarray) -> list[str]:
         last = [np.zeros(len(i), np.int64) for i in ids]
@@ -178,14 +197,14 @@ def blocks_of(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[l
         yield ids, texts
 
 
-ALIGNED = """block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>,
-    groups_sha256 array<string>, pair array<long>, times array<long>, text binary, link binary"""
+ALIGNED = """block long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, link binary,
+    pair array<long>, times array<long>"""
 
 
-def aligned_blocks(docs: DataFrame, a_path: str, b_path: str, chars: int = BLOCK_CHARS) -> DataFrame:
-    """Blocks of aligned texts.  ``pair`` lists a block's distinct pairs of linked ids (A's in the
-    upper 32 bits) and ``times`` their links; ``text`` and ``link`` hold, for every distinct pair of
-    every text, the text's place in the block and the pair's place in ``pair`` with its repeats."""
+def aligned_texts(docs: DataFrame, a_path: str, b_path: str, chars: int = BLOCK_CHARS) -> DataFrame:
+    """Aligned texts in blocks.  The first text of a block carries the block's distinct pairs of
+    linked ids (``pair``, A's id in the upper 32 bits) and their links (``times``); ``link`` has, for
+    every link of a text, the place of its pair among them."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
     wanted = to_arrow_schema(docs.sparkSession.createDataFrame([], ALIGNED).schema)
@@ -195,14 +214,29 @@ def aligned_blocks(docs: DataFrame, a_path: str, b_path: str, chars: int = BLOCK
         for number, (ids, texts) in enumerate(blocks_of(batches, chars)):
             found = aligner.align(texts)
             pair, link, times = np.unique(found["a"] << 32 | found["b"], return_inverse=True, return_counts=True)
-            row = {**{k: found[k] for k in ("n_a", "n_b", "n_groups", "groups_sha256")}, "doc_id": ids, "pair": pair,
-                   "times": times, "block": TaskContext.get().partitionId() << 32 | number,
-                   "text": found["text"].astype("<u4").tobytes(), "link": link.astype("<u4").tobytes()}
-            yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in wanted], schema=wanted)
+            links, rest = np.split(link.astype("<u4"), np.cumsum(found["n_groups"])[:-1]), [None] * (len(ids) - 1)
+            row = {**found, "doc_id": ids, "block": [TaskContext.get().partitionId() << 32 | number] * len(ids),
+                   "link": [part.tobytes() for part in links], "pair": [pair, *rest], "times": [times, *rest]}
+            yield pa.RecordBatch.from_arrays([pa.array(row[f.name], f.type) for f in wanted], schema=wanted)
 
     return docs.mapInArrow(run, ALIGNED)
 
 
+SCORED = """doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long,
+    groups_sha256 string"""
+
+
+def sum_links(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+    """Sums over the links of each text of a block, from the corpus-wide counts of the block's pairs."""
+    order = np.argsort(pairs["place"].to_numpy())
+    count, best = pairs["count"].to_numpy()[order], pairs["best"].to_numpy()[order]
+    links = [np.frombuffer(link, "<u4") for link in texts["link"].to_pylist()]
+    columns = {"n_links": [len(x) for x in links], "n_best": [int(best[x].sum()) for x in links],
+               "count_sum": [int(count[x].sum()) for x in links]}
+    names = [part.split()[0] for part in SCORED.split(",")]
+    return pa.table([pa.array(columns[n], pa.int64()) if n in columns else texts[n] for n in names], names)
+
+
 def align(docs: DataFrame, a_path: str, b_path: str, chars: int = BLOCK_CHARS,
           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How the tokens of tokenizer A (a byte-level ``tokenizers`` file) and B (a ``sentencepiece``
@@ -218,34 +252,14 @@ def align(docs: DataFrame, a_path: str, b_path: str, chars: int = BLOCK_CHARS,
     tokens: its numbers are 0 and its hash is ''.  Repeated rows and null ids are kept; other
     columns are not read.  An empty table gives an empty result.
     """
-    blocks = stored(aligned_blocks(texts_of(docs, id_col, text_col), a_path, b_path, chars), "aligned-blocks")
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pair", "times")).alias("place", "p"))
-    counts = pairs.groupBy(F.col("p.pair").alias("pair")).agg(F.sum("p.times").alias("count"))
-    counts = stored(counts, "pair-counts").withColumn("b", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
+    texts = stored(aligned_texts(texts_of(docs, id_col, text_col), a_path, b_path, chars), "aligned-texts")
+    pairs = texts.select("block", F.posexplode(F.arrays_zip("pair", "times")).alias("place", "p"))
+    counts = stored(pairs.groupBy(F.col("p.pair").alias("pair")).agg(F.sum("p.times").alias("count")), "pair-counts")
+    counts = counts.withColumn("b", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
-    judged = counts.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
-    known = (pairs.select("block", "place", F.col("p.pair").alias("pair")).join(judged, "pair")
-             .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "count", "best"))).alias("known")))
-    rows = blocks.drop("pair", "times").join(known, "block", "left").select("*", "known.count", "known.best").drop("known", "block")
-    return rows.mapInArrow(per_text, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-                                     "count_sum long, groups_sha256 string")
-
-
-def per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over the links of each text, from the counts of its block's pairs."""
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    for batch in batches:
-        for at in range(batch.num_rows):
-            block = {name: batch[name][at].values for name in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "count", "best")}
-            text, link = (np.frombuffer(batch[name][at].as_py(), "<u4") for name in ("text", "link"))
-            size = len(block["doc_id"])
-            total, best = np.zeros(size, np.int64), np.zeros(size, np.int64)
-            if len(text):
-                np.add.at(total, text, block["count"].to_numpy()[link])
-                np.add.at(best, text, block["best"].to_numpy(zero_copy_only=False)[link])
-            links = np.bincount(text, minlength=size)
-            columns = block | {"n_links": pa.array(links, pa.int64()), "n_best": pa.array(best), "count_sum": pa.array(total)}
-            yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
+    judged = counts.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).cast("int").alias("best"))
+    known = pairs.select(F.col("block").alias("of"), "place", F.col("p.pair").alias("pair")).join(judged, "pair").drop("pair")
+    return texts.drop("pair", "times").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(sum_links, SCORED)
 
 
 def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:

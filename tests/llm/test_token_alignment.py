@@ -91,4 +91,5 @@ def test_parts_are_encoded_like_whole_texts(libraries):
     draw, tokens = random.Random(2), PieceTokens(B_PATH)
     for _ in range(3000):
         text = "".join(draw.choices("ab  T\n\té1▁<s>.日́", k=draw.randint(1, 40)))
-        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == libraries[1].encode(text)
+        ids, = tokens.encode([text])
+        assert ids is None if "▁" in text else np.frombuffer(ids, "<u4").tolist() == libraries[1].encode(text)
