@@ -98,7 +98,7 @@ def fill_zero(df: DataFrame, cols: Sequence[str] = (*MEASURES, *TARGETS)) -> Dat
 
 def sanitize_features(df: DataFrame, cols: Sequence[str] = MEASURES,
                       fill: str = "backward") -> tuple[DataFrame, Observation]:
-    """Backward fill (or ``fill="zero"``), remaining nulls 0, then infinities 0.
+    """Backward fill (or ``fill="forward"`` or ``"zero"``), remaining nulls 0, then infinities 0.
 
     Returns the frame and an :class:`Observation` whose ``get`` maps ``infinite_<col>`` to
     the number of infinities replaced in that column, available after the first action.
@@ -106,10 +106,12 @@ def sanitize_features(df: DataFrame, cols: Sequence[str] = MEASURES,
     """
     if fill == "backward":
         filled = fill_backward(df, cols)
+    elif fill == "forward":
+        filled = fill_forward(df, cols)
     elif fill == "zero":
         filled = fill_zero(df, cols)
     else:
-        raise ValueError(f"unknown fill method {fill!r}; use 'backward' or 'zero'")
+        raise ValueError(f"unknown fill method {fill!r}; use 'backward', 'forward' or 'zero'")
     observation = Observation("sanitize_features")
     counted = filled.observe(observation, *[F.count_if(is_infinite(c)).alias(f"infinite_{c}") for c in cols])
     out = counted.withColumns({c: F.when(is_infinite(c), F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0)))

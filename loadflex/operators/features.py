@@ -21,7 +21,7 @@ from loadflex.functions.calendar import (calendar_columns, cyclical_columns, is_
 from loadflex.functions.values import clip, finite_or_null
 from loadflex.functions.weather import daylight_flag, polynomial_columns, temperature_band
 from loadflex.operators.cleaning import sanitize_features
-from loadflex.operators.series import (DEFAULT_CHUNK_DAYS, SERIES_KEY, SERIES_ORDER, chunk_series,
+from loadflex.operators.series import (CHUNK, DEFAULT_CHUNK_DAYS, SERIES_KEY, SERIES_ORDER, chunk_series,
                                        drop_halo, series_window, trailing)
 from loadflex.session import ensure_checkpoint_dir
 
@@ -367,22 +367,46 @@ def minmax_normalize(df: DataFrame, bounds: DataFrame, cols: dict[str, str],
     ``bounds`` has one row per series, so the join is broadcast when AQE sees it is small
     and shuffled otherwise.
     """
-    out = df.join(bounds, key, "left")
+    return scale_to_bounds(df.join(bounds, key, "left"), cols)
+
+
+def running_minmax(df: DataFrame, cols: Sequence[str], key: str = SERIES_KEY, order: str = SERIES_ORDER,
+                   chunk_days: int = DEFAULT_CHUNK_DAYS) -> DataFrame:
+    """Each row's least and greatest non-null value so far in its series, the row included.
+
+    The series is cut into chunks; the bounds of all earlier chunks come from a table with one
+    row per chunk, so a long series is spread over tasks.
+    """
+    chunked = chunk_series(df, 0, key, order, chunk_days)
+    kinds = [(f, n, c) for c in cols for f, n in ((F.min, "min"), (F.max, "max"))]
+    earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunked.groupBy(key, CHUNK).agg(*[f(c).alias(f"_{n}_{c}") for f, n, c in kinds])
+    carried = carried.select(key, CHUNK, *[f(f"_{n}_{c}").over(earlier).alias(f"_before_{n}_{c}") for f, n, c in kinds])
+    so_far = series_window(key, order).rowsBetween(Window.unboundedPreceding, 0)
+    out = chunked.join(carried, [key, CHUNK], "left").withColumns({
+        f"_{n}_{c}": (F.least if n == "min" else F.greatest)(f(c).over(so_far), F.col(f"_before_{n}_{c}")) for f, n, c in kinds})
+    return drop_halo(out).drop(*[f"_before_{n}_{c}" for _, n, c in kinds])
+
+
+def scale_to_bounds(out: DataFrame, cols: dict[str, str]) -> DataFrame:
     exprs = {}
     for src, name in cols.items():
         lo, hi = F.col(f"_min_{src}"), F.col(f"_max_{src}")
         exprs[name] = clip((F.col(src) - lo) / F.greatest(hi - lo, F.lit(RATIO_FLOOR)), 0.0, 1.0)
-    return out.withColumns(exprs).drop(*[c for c in bounds.columns if c != key])
+    return out.withColumns(exprs).drop(*[f"_{n}_{c}" for c in cols for n in ("min", "max")])
 
 
-def opportunity_score(df: DataFrame) -> DataFrame:
-    """Whole-series min-max normalised power and volatility, and their product.
+def opportunity_score(df: DataFrame, past_only: bool = False, chunk_days: int = DEFAULT_CHUNK_DAYS) -> DataFrame:
+    """Min-max normalised power and volatility, and their product.
 
+    The bounds are those of the whole series or, with ``past_only``, of its rows so far.
     ``df`` needs ``power_volatility`` (from :func:`power_dynamics`).
     """
-    base = df.withColumn(P, finite_or_null("power_kw"))
-    bounds = series_minmax(base, [P, "power_volatility"])
-    out = minmax_normalize(base, bounds, {P: "power_normalized", "power_volatility": "volatility_normalized"})
+    base, names = df.withColumn(P, finite_or_null("power_kw")), {P: "power_normalized", "power_volatility": "volatility_normalized"}
+    if past_only:
+        out = scale_to_bounds(running_minmax(base, list(names), chunk_days=chunk_days), names)
+    else:
+        out = minmax_normalize(base, series_minmax(base, list(names)), names)
     return out.withColumn("dr_opportunity_score",
                           F.col("power_normalized") * F.col("volatility_normalized")).drop(P)
 
@@ -463,7 +487,7 @@ def rolling_names(cols=MEASURES, windows=WINDOWS) -> list[str]:
 def all_features(df: DataFrame, include_lags: bool = True, include_rolling: bool = True,
                  lag_cols: Sequence[str] | None = None, rolling_cols: Sequence[str] | None = None,
                  fill: str = "backward", chunk_days: int = DEFAULT_CHUNK_DAYS,
-                 materialize: bool = True) -> DataFrame:
+                 materialize: bool = True, past_only: bool = False) -> DataFrame:
     """The model-ready feature table: raw measures, temporal, interaction, energy, site, lag and
     rolling features, then sanitised (backward fill per meter, gaps 0, infinities 0).
 
@@ -471,6 +495,9 @@ def all_features(df: DataFrame, include_lags: bool = True, include_rolling: bool
     rows), so they plan as one exchange and one sort.  Capacity lags are present only when
     the input has the capacity column.  ``site_index`` indexes the sorted site vocabulary;
     models one-hot encode it.  Targets are carried along unchanged.
+
+    With ``past_only``, as models need it, a row's features depend on the row and earlier rows of
+    its meter alone: gaps take the last earlier value, and power is scaled by its bounds so far.
     """
     lag_cols = list(lag_cols) if lag_cols is not None else list(MEASURES)
     rolling_cols = list(rolling_cols) if rolling_cols is not None else lag_cols
@@ -502,7 +529,12 @@ def all_features(df: DataFrame, include_lags: bool = True, include_rolling: bool
         return cols
 
     windowed = run_windows(df, WEEK_ROWS, [stage_one, *blocks[1:], last_stage], chunk_days=chunk_days).drop(*helpers)
-    scored = opportunity_score(windowed)
+    if materialize:
+        # The bounds and the fill below read the windowed table several times (bounds, day counts,
+        # rows, chunk boundaries); a reliable checkpoint in the shared folder computes it once.
+        ensure_checkpoint_dir(windowed.sparkSession)
+        windowed = windowed.checkpoint(eager=True)
+    scored = opportunity_score(windowed, past_only, chunk_days)
     parts = calendar_columns()
     row_wise = {**parts, **cyclical_columns(parts), **time_flag_columns(parts["hour"], parts["day_of_week"]),
                 **polynomial_columns(), "temp_category": temperature_band(), "is_daylight": daylight_flag()}
@@ -510,12 +542,7 @@ def all_features(df: DataFrame, include_lags: bool = True, include_rolling: bool
     vocab = site_vocabulary(out).drop("_n_sites")
     out = out.join(vocab, out["site"] == vocab["_site"], "left").drop("_site")
     features = feature_columns(out.columns, include_lags, include_rolling, lag_cols, rolling_cols)
-    if materialize:
-        # The fill below reads the windowed table three times (day counts, rows, chunk
-        # boundaries); a reliable checkpoint in the shared folder computes it once.
-        ensure_checkpoint_dir(out.sparkSession)
-        out = out.checkpoint(eager=True)
-    sanitized, _ = sanitize_features(out, features, fill=fill)
+    sanitized, _ = sanitize_features(out, features, fill="forward" if past_only else fill)
     targets = [t for t in ("dr_flag", "dr_capacity_kw") if t in df.columns]
     return sanitized.select("site", "meter_id", "ts", *features, *targets)
 

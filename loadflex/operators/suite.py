@@ -12,7 +12,6 @@ of the stored metric documents, so fresh and stored scores compare directly.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -113,11 +112,6 @@ def _class_weights(rows: DataFrame, preset: str, advanced: bool) -> DataFrame:
     return balanced_weights(rows, by=()).select("dr_flag", "weight")
 
 
-def _fit_all(fit, names: Sequence[str]) -> dict:
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        return dict(zip(names, pool.map(fit, names)))
-
-
 def _flag_scores(model, rows: DataFrame, name: str, split: str) -> DataFrame:
     return model.transform(rows).select(*KEYS, "dr_flag", "pred_flag", *ensembles.PROBABILITIES,
                                         F.lit(name).alias("model"), F.lit(split).alias("split"))
@@ -159,11 +153,12 @@ def train_suite(prepared: DataFrame, config: SuiteConfig, run_id: int = 0, scope
         if config.sampler != "none":
             fit_rows = oversample(rows, config.sampler, names).checkpoint(eager=True)
 
-        def fit_flag(preset: str):
-            weights = _class_weights(fit_rows, preset, config.use_advanced_weights)
-            return models.fit_flag_classifier(fit_rows, names, validation, preset, rounds, weights=weights)
-
-        fitted = _fit_all(fit_flag, PRESET_NAMES)
+        # The cascade's second stage learns from training events only; without any there is
+        # nothing to learn, and the scope reports no cascade.
+        cascade = config.use_cascade and not rows.where(F.col("dr_flag") != 0).isEmpty()
+        weights = {p: _class_weights(fit_rows, p, config.use_advanced_weights) for p in PRESET_NAMES}
+        fitted = models.fit_flag_models(fit_rows, names, validation, weights, cascade, rounds)
+        two_stage = fitted.pop(CASCADE, None)
         scored = None
         for name, model in fitted.items():
             result.models[("classification", name)] = model
@@ -182,12 +177,9 @@ def train_suite(prepared: DataFrame, config: SuiteConfig, run_id: int = 0, scope
                 *KEYS, "dr_flag", "pred_flag", *ensembles.PROBABILITIES, F.lit(ENSEMBLE).alias("model"),
                 F.lit(VALIDATION).alias("split"))
             scored = scored.unionByName(voted)
-        # The cascade's second stage learns from training events only; without any there is
-        # nothing to learn, and the scope reports no cascade.
-        if config.use_cascade and not rows.where(F.col("dr_flag") != 0).isEmpty():
-            cascade = models.fit_cascade(fit_rows, names, validation, max_rounds=rounds)
-            result.models[("classification", CASCADE)] = cascade
-            scored = scored.unionByName(_flag_scores(cascade, validation, CASCADE, VALIDATION))
+        if two_stage:
+            result.models[("classification", CASCADE)] = two_stage
+            scored = scored.unionByName(_flag_scores(two_stage, validation, CASCADE, VALIDATION))
         tables.append(_classification_table(scored))
     if "regression" in config.tasks:
         rows = train.where(F.col("dr_capacity_kw").isNotNull())
@@ -196,10 +188,7 @@ def train_suite(prepared: DataFrame, config: SuiteConfig, run_id: int = 0, scope
         if config.use_advanced_weights:
             weighted = weighted.checkpoint(eager=True)
 
-        def fit_capacity(preset: str):
-            return models.fit_capacity_regressor(weighted, names, validation, preset, rounds, weight=weight)
-
-        fitted = _fit_all(fit_capacity, PRESET_NAMES)
+        fitted = models.fit_capacity_models(weighted, names, validation, PRESET_NAMES, rounds, weight)
         scored = None
         for name, model in fitted.items():
             result.models[("regression", name)] = model

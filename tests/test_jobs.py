@@ -102,7 +102,7 @@ def test_scoring_features_use_training_history(spark):
     training = readings.where(F.col("ts") < F.lit(cut))
     scoring = readings.where(F.col("ts") >= F.lit(cut)).drop("dr_flag", "dr_capacity_kw")
     got = scoring_features(training, scoring)
-    whole = feat.all_features(readings).where(F.col("ts") >= F.lit(cut))
+    whole = feat.all_features(readings, past_only=True).where(F.col("ts") >= F.lit(cut))
     cols = ["power_kw_lag_1", "power_kw_lag_96", "power_kw_rolling_mean_96", "temp_c_rolling_max_24",
             "dr_capacity_lag_96"]
     a = {(r.meter_id, r.ts): tuple(r[c] for c in cols) for r in got.select("meter_id", "ts", *cols).collect()}
@@ -111,3 +111,17 @@ def test_scoring_features_use_training_history(spark):
     for key, vals in a.items():
         assert all(abs(x - y) <= 1e-9 for x, y in zip(vals, b[key]))
     assert {r.site_index for r in got.select("site_index").distinct().collect()} == {0}
+
+
+def test_training_features_do_not_look_ahead(spark):
+    """Later rows, here with extreme values and after a gap, change no feature of earlier rows."""
+    readings = _readings(spark, days=5).where("meter_id < 3")
+    cut = F.lit(T0 + dt.timedelta(days=3, hours=7))
+    readings = readings.withColumn("power_kw", F.when(F.col("ts") > cut, F.col("power_kw") * 100).otherwise(
+        F.when(F.minute("ts") != 30, F.col("power_kw"))))
+    whole, early = (feat.all_features(r, past_only=True, chunk_days=2, include_rolling=False).where(F.col("ts") <= cut)
+                    for r in (readings, readings.where(F.col("ts") <= cut)))
+    whole, early = ({(r["meter_id"], r["ts"]): list(r)[3:] for r in t.collect()} for t in (whole, early))
+    assert len(early) == 2 * (79 * 4 + 1) and whole.keys() == early.keys()
+    for key, row in early.items():
+        assert whole[key] == pytest.approx(row, rel=1e-9, abs=1e-9)
