@@ -12,6 +12,7 @@ keep it, as a single infinite reading must not poison a week of rolling statisti
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,7 +101,21 @@ def _split(n: int, done: Sequence[int]) -> tuple[int, int] | None:
     raise ValueError(f"no split of {n} among {sorted(done)}")
 
 
-def block_stages(inputs: dict[str, tuple[Column, str]], windows: Sequence[int]) -> list[Callable[[], dict]]:
+class Moment(NamedTuple):
+    """Sum of the products of x's and y's deviations from their frame's means.
+
+    ``count``, ``x_sum`` and ``y_sum`` name the inputs with the frame's count and sums; x and
+    y are null in the same rows.
+    """
+
+    x: Column
+    y: Column
+    count: str
+    x_sum: str
+    y_sum: str
+
+
+def block_stages(inputs: dict[str, tuple[Column, str] | Moment], windows: Sequence[int]) -> list[Callable[[], dict]]:
     """Window stages computing ``_b_<name>_<n>`` for every input and frame length n.
 
     ``inputs`` maps a name to (column, kind) with kind ``sum``, ``count``, ``min`` or
@@ -110,6 +125,8 @@ def block_stages(inputs: dict[str, tuple[Column, str]], windows: Sequence[int])
     window stages grows with log n.  At the start of a series the lag is missing and the
     frame is truncated, exactly as a sliding frame is.  Sums add the frame's own values
     (no running totals, so no cancellation across the series); minima and maxima are exact.
+    A ``Moment`` merges the deviations of two frames with the gap between their means, so it
+    keeps its digits where values are large and vary little.
     """
     lengths = sorted({m for n in windows for m in block_chain(n)})
     level, parts, done = {}, {}, []
@@ -131,14 +148,31 @@ def block_stages(inputs: dict[str, tuple[Column, str]], windows: Sequence[int])
             return F.count(x).over(w)
         return (F.min if kind == "min" else F.max)(x).over(w)
 
+    def deviations(m: Moment, n: int) -> Column:
+        w = trailing(n)
+        return F.coalesce(F.covar_pop(m.x, m.y).over(w), F.lit(0.0)) * F.count(m.x).over(w)
+
+    def merged_deviations(name: str, m: Moment, a: int, b: int) -> Column:
+        def ends(block: str) -> tuple[Column, Column]:
+            return F.col(f"_b_{block}_{a}"), F.coalesce(F.lag(f"_b_{block}_{b}", a).over(series_window()), F.lit(0))
+
+        (n_a, n_b), (now, before) = ends(m.count), ends(name)
+        gap_x, gap_y = (late / n_a - early / n_b for late, early in (ends(m.x_sum), ends(m.y_sum)))
+        return now + before + F.when((n_a > 0) & (n_b > 0), gap_x * gap_y * n_a * n_b / (n_a + n_b)).otherwise(0.0)
+
     def stage(lvl: int) -> Callable[[], dict]:
         def columns() -> dict[str, Column]:
             out = {}
             w = series_window()
-            for name, (x, kind) in inputs.items():
+            for name, given in inputs.items():
                 for n in lengths:
                     if level[n] != lvl:
                         continue
+                    if isinstance(given, Moment):
+                        out[f"_b_{name}_{n}"] = (deviations(given, n) if parts[n] is None
+                                                 else merged_deviations(name, given, *parts[n]))
+                        continue
+                    x, kind = given
                     if parts[n] is None:
                         out[f"_b_{name}_{n}"] = base(kind, x, n)
                     else:
@@ -172,12 +206,11 @@ def block_names(inputs: Sequence[str], windows: Sequence[int]) -> list[str]:
     return [f"_b_{name}_{n}" for name in inputs for n in lengths]
 
 
-def sample_std(c: Column, s1: Column, s2: Column, lo: Column, hi: Column) -> Column:
-    """Sample standard deviation from count, sum and sum of squares; exactly 0 when the
+def sample_std(c: Column, squares: Column, lo: Column, hi: Column) -> Column:
+    """Sample standard deviation from count and sum of squared deviations; exactly 0 when the
     frame's least and greatest values agree, NULL under two values."""
-    var = (s2 - s1 * s1 / c) / (c - F.lit(1))
     return (F.when(c < 2, F.lit(None).cast("double")).when(lo == hi, F.lit(0.0))
-             .otherwise(F.sqrt(F.greatest(var, F.lit(0.0)))))
+             .otherwise(F.sqrt(squares / (c - F.lit(1)))))
 
 
 def lag_columns(cols=MEASURES, lags=LAGS) -> dict[str, Column]:
@@ -185,13 +218,14 @@ def lag_columns(cols=MEASURES, lags=LAGS) -> dict[str, Column]:
     return {f"{c}_lag_{k}": F.lag(_src(c), k).over(w) for c in cols for k in lags}
 
 
-def rolling_inputs(stats: Sequence[str], cols=MEASURES) -> dict[str, tuple[Column, str]]:
+def rolling_inputs(stats: Sequence[str], cols=MEASURES) -> dict[str, tuple[Column, str] | Moment]:
     """Block inputs the rolling statistics need (std also needs min and max)."""
     inputs = {}
     for c in cols:
         x = F.col(_src(c))
         if "std" in stats:
-            inputs.update({f"{c}_n": (x, "count"), f"{c}_s1": (x, "sum"), f"{c}_s2": (x * x, "sum")})
+            inputs.update({f"{c}_n": (x, "count"), f"{c}_s1": (x, "sum"),
+                           f"{c}_sq": Moment(x, x, f"{c}_n", f"{c}_s1", f"{c}_s1")})
         if {"std", "min"} & set(stats):
             inputs[f"{c}_lo"] = (x, "min")
         if {"std", "max"} & set(stats):
@@ -211,7 +245,7 @@ def rolling_columns(stats: Sequence[str], cols=MEASURES, windows=WINDOWS) -> dic
                 if s == "mean":
                     v = trailing_avg(F.col(_src(c)), n)
                 elif s == "std":
-                    v = sample_std(b(f"{c}_n", n), b(f"{c}_s1", n), b(f"{c}_s2", n), b(f"{c}_lo", n), b(f"{c}_hi", n))
+                    v = sample_std(b(f"{c}_n", n), b(f"{c}_sq", n), b(f"{c}_lo", n), b(f"{c}_hi", n))
                 else:
                     v = b(f"{c}_{'lo' if s == 'min' else 'hi'}", n)
                 out[f"{c}_rolling_{s}_{n}"] = v
@@ -277,25 +311,24 @@ def max_ramp_column(n: int = RAMP_ROWS) -> dict[str, Column]:
     return {"max_ramp_rate_4h": F.abs(F.max("power_rate_change").over(trailing(n)))}
 
 
-def correlation_inputs(temp: str = "temp_c") -> dict[str, tuple[Column, str]]:
+def correlation_inputs(temp: str = "temp_c") -> dict[str, tuple[Column, str] | Moment]:
     both = F.col(temp).isNotNull() & F.col(P).isNotNull()
     t, p = F.when(both, F.col(temp)), F.when(both, F.col(P))
-    return {"cr_n": (t, "count"), "cr_t": (t, "sum"), "cr_p": (p, "sum"), "cr_tt": (t * t, "sum"),
-            "cr_pp": (p * p, "sum"), "cr_tp": (t * p, "sum"), "cr_tlo": (t, "min"), "cr_thi": (t, "max"),
+    return {"cr_n": (t, "count"), "cr_t": (t, "sum"), "cr_p": (p, "sum"),
+            "cr_tt": Moment(t, t, "cr_n", "cr_t", "cr_t"), "cr_pp": Moment(p, p, "cr_n", "cr_p", "cr_p"),
+            "cr_tp": Moment(t, p, "cr_n", "cr_t", "cr_p"), "cr_tlo": (t, "min"), "cr_thi": (t, "max"),
             "cr_plo": (p, "min"), "cr_phi": (p, "max")}
 
 
 def correlation_columns(n: int = DAY_ROWS, min_pairs: int = CORRELATION_MIN_PAIRS) -> dict[str, Column]:
     """Rolling Pearson correlation of temperature and power over complete pairs, from the
-    block sums of :func:`correlation_inputs`; NULL when either side is constant."""
+    block moments of :func:`correlation_inputs`; NULL when either side is constant."""
     def b(name: str) -> Column:
         return F.col(f"_b_cr_{name}_{n}")
 
     c = b("n")
-    cov = b("tp") - b("t") * b("p") / c
-    vt, vp = b("tt") - b("t") * b("t") / c, b("pp") - b("p") * b("p") / c
     flat = (b("tlo") == b("thi")) | (b("plo") == b("phi"))
-    r = F.when(~flat, cov / F.sqrt(F.greatest(vt, F.lit(0.0)) * F.greatest(vp, F.lit(0.0))))
+    r = F.when(~flat, b("tp") / (F.sqrt(b("tt")) * F.sqrt(b("pp"))))
     corr = F.when(c >= min_pairs, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
     return {"temp_power_correlation": corr,
             "is_cooling_dominated": F.when(corr > 0, F.lit(1)).otherwise(F.lit(0))}
