@@ -2,7 +2,7 @@
 
 Class weights come from one count per (group, class): a tiny table that is joined back
 to rows when a fit needs a weight column.  Quantile-bin weights need each group's
-quantiles, then one count per (group, bin).
+quantiles, from value counts in ranges, then one count per (group, bin).
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadflex.operators.ranks import exact_quantiles
+
 EFFECTIVE_BETA = 0.9999
 EXTREME_SHARE = 0.1
 EXTREME_PENALTY = 5.0
@@ -77,8 +79,8 @@ def quantile_bin_weights(df: DataFrame, target: str = "dr_capacity_kw", by: Sequ
     y = F.col(target)
     rows = df.where(y.isNotNull())
     levels = _bin_fractions(max_bins)
-    q = F.percentile(y, F.array(*[F.lit(float(f)) for f in levels]))
-    stats = rows.groupBy(*by).agg(F.least(F.count_distinct(y), F.lit(max_bins)).alias("_b"), q.alias("_q"))
+    stats = exact_quantiles(rows, by, target, levels).select(
+        *by, F.least("n_distinct", F.lit(max_bins)).cast("int").alias("_b"), F.col("quantiles").alias("_q"))
     # position of level i/b in the sorted level list, as a literal lookup table
     index = {f: i for i, f in enumerate(levels)}
     lookup = F.create_map(*[v for b in range(1, max_bins + 1) for v in (
