@@ -5,11 +5,14 @@ a power of two.  Seen and unseen bigrams share a word's followers by Witten-Bell
 what it takes from the seen ones is dealt out by the words' own frequencies.  A text's score
 is therefore a sum over its words, plus a gain for each bigram that was seen.
 
-The most frequent words and bigrams are sent to every worker.  All others stay in tables.
-Bigrams are dealt into shards by their hash, and so are the questions of the texts that are
-scored.  A task puts the bigrams of a shard into a log-frequency Bloom filter, which gets each
-once for every power of two up to its count, and finds a count by probing for one power after
-another until one is missing.  So no filter grows with the corpus, only their number.
+Bigrams are dealt into shards by their hash.  The task that counts a shard's bigrams also puts
+them into a log-frequency Bloom filter, which gets each once for every power of two up to its
+count, and finds a count by probing for one power after another until one is missing.  Only the
+filters and a few sums for each word are kept.  No filter grows with the corpus, only their number.
+
+Every worker gets one more filter, with the bigrams that make up at least a millionth of the
+corpus each, so there are at most a million of them.  It answers most probes where the text is.
+The others are packed and sent to the filters of their shards.
 """
 
 from __future__ import annotations
@@ -25,17 +28,16 @@ from pyspark.sql import functions as F
 
 from .corpus import map_texts, read_documents, stored, texts_of
 
-#: Words and bigrams whose counts every worker holds, at most.
+#: Words whose counts every worker holds, at most.
 COMMON_WORDS = 1_000_000
+#: A bigram's count goes to every worker if so many times the count reach that of all words.
 COMMON_PAIRS = 1_000_000
-#: Characters of scored or learned text for each shard of the other bigrams.
-SHARD_CHARS = 4_000_000
+#: Characters of learned text for each shard of the bigrams.
+SHARD_CHARS = 32_000_000
 #: Bits of a filter for each of its entries, and probes for each.
 BITS, PROBES = 12, 8
 #: Stands for the end of a text, which counts as a word; no word holds a line break.
 END = b"\n"
-#: A question for a bigram's count: its text's place in the batch, and what smoothing adds to the count.
-QUESTION = np.dtype([("text", "<u2"), ("pair", "<i8"), ("chance", "<f4")])
 #: Follows all hashes in a sorted array, so that every search ends within it.
 LAST = np.iinfo("int64").max
 
@@ -60,11 +62,29 @@ def preceding(words: np.ndarray) -> np.ndarray:
     return np.roll(words, 1)
 
 
-def pairs_of(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Hashes of bigrams."""
+def pairs_of(before: np.ndarray, after: np.ndarray, shards: int) -> np.ndarray:
+    """Keys of bigrams: the shard, then 32 bits of hash, which tell a shard's bigrams apart.
+
+    Two bigrams of a shard share a key less often than a filter takes one for another.
+    """
     mixed = before.view("uint64") * np.uint64(0x9E3779B97F4A7C15) + after.view("uint64")
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ (mixed >> np.uint64(32))).view("int64")
+    mixed ^= mixed >> np.uint64(32)
+    shard = (mixed & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
+    return (shard << np.uint64(32) | mixed >> np.uint64(32)).view("int64")
+
+
+def by_shard(keys: np.ndarray, *columns: np.ndarray) -> dict[int, list[bytes]]:
+    """Each shard's part of the columns, in their order."""
+    shard = keys >> 32
+    order = np.argsort(shard, kind="stable")
+    found, starts = np.unique(shard[order], return_index=True)
+    parts = [np.split(c[order], starts[1:]) for c in columns]
+    return {s: [p[i].tobytes() for p in parts] for i, s in enumerate(found.tolist())}
+
+
+def unpacked(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
 class BigramFilter:
@@ -72,12 +92,18 @@ class BigramFilter:
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray):
         levels = self.level(counts)
-        self.size = max(64, int(levels.sum()) * BITS)
-        self.bits = np.zeros(-(-self.size // 8), "uint8")
+        self.bits = np.zeros(max(8, int(levels.sum()) * BITS // 8 + 1), "uint8")
         for level in range(1, int(levels.max(initial=0)) + 1):
             for place in self._places(pairs[levels >= level], level):
                 np.bitwise_or.at(self.bits, place >> 3, (1 << (place & 7)).astype("uint8"))
 
+    @classmethod
+    def of(cls, bits: bytes) -> BigramFilter:
+        """The filter that has these bits."""
+        made = cls(np.zeros(0, "int64"), np.zeros(0, "int64"))
+        made.bits = np.frombuffer(bits, "uint8")
+        return made
+
     @staticmethod
     def level(counts: np.ndarray) -> np.ndarray:
         """1 for a count of 1, and one more for each doubling."""
@@ -89,11 +115,12 @@ class BigramFilter:
         return np.where(levels > 0, (1.5 * 2.0 ** levels - 1) / 2, 0.0)
 
     def _places(self, pairs: np.ndarray, level: int):
+        size = np.uint64(8 * len(self.bits))
         mixed = (pairs.astype("uint64") * np.uint64(64) + np.uint64(level)) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         first, step = mixed >> np.uint64(32), (mixed & np.uint64(0xFFFFFFFF)) | np.uint64(1)
         for probe in range(PROBES):
-            yield ((first + np.uint64(probe) * step) % np.uint64(self.size)).astype("int64")
+            yield ((first + np.uint64(probe) * step) % size).astype("int64")
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """The level of each pair's count, by probing upward until a level is missing."""
@@ -107,23 +134,23 @@ class BigramFilter:
 
 
 class Model(NamedTuple):
-    """Arrays of the common words and bigrams, sorted by hash, and tables of all.
+    """Arrays of the common words, sorted by hash, and tables of all.
 
     ``counts`` has (word, n, followers, total): how often a word was seen, how many distinct
-    words followed it, and how often any did by the rounded counts.  ``bigrams`` has (pair, n)
-    of those that are not among ``pairs``.
+    words followed it, and how often any did by the rounded counts.  ``filters`` has the
+    bits of each shard's filter.
     """
 
     words: np.ndarray
     word_counts: np.ndarray
     followers: np.ndarray
     totals: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray  # rounded as the filters do
+    frequent: BigramFilter
     tokens: int
     distinct: int
+    shards: int
     counts: DataFrame
-    bigrams: DataFrame
+    filters: DataFrame
 
 
 def find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,41 +175,111 @@ def most_frequent(table: DataFrame, most: int) -> int:
     return least
 
 
+def characters(texts: DataFrame) -> int:
+    return texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+
+
+#: What counting a shard returns: rows with its filter's bits, with frequent bigrams, and with sums for each word.
+COUNTED = pa.schema([("shard", pa.int64()), ("bits", pa.binary()), ("pair", pa.int64()), ("word", pa.int64()),
+                     ("n", pa.int64()), ("followers", pa.int64()), ("total", pa.float64())])
+
+
+def count_shard(batches: pa.Table, least: int) -> pa.Table:
+    """A shard's filter, its bigrams seen ``least`` times, and sums for the words that come first in them."""
+    shard = batches["shard"][0].as_py()
+    before, pair, n = (unpacked(batches[c], t) for c, t in (("before", "<i8"), ("pair", "<u4"), ("n", "<u4")))
+    order = np.argsort(pair)
+    pairs, starts = np.unique(pair[order], return_index=True)
+    seen = np.add.reduceat(n[order].astype("int64"), starts)
+    words, at = np.unique(before, return_inverse=True)
+    first = at[order][starts]
+    high = seen >= least
+    keys = pairs.astype("int64") | shard << 32
+    held = BigramFilter(pairs.astype("int64"), seen)
+    rounded = held.count(held.level(seen))
+    sums = [np.bincount(at, n, len(words)), np.bincount(first, minlength=len(words)), np.bincount(first, rounded, len(words))]
+    parts = [{"shard": [shard], "bits": [held.bits.tobytes()]}, {"pair": keys[high], "n": seen[high]},
+             {"word": words, "n": sums[0].astype("int64"), "followers": sums[1], "total": sums[2]}]
+    return pa.concat_tables([pa.table({c: pa.array(v, COUNTED.field(c).type) for c, v in p.items()}) for p in parts],
+                            promote_options="default").select(COUNTED.names).cast(COUNTED)
+
+
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Count all words and bigrams of ``docs``; null texts count as empty ones."""
+    texts = texts_of(docs, id_col, text_col)
+    chars = characters(texts)
+    shards = 1 + chars // SHARD_CHARS
+
     def pairs():
         def apply(ids, texts):
             after = joined(texts)[0]
             before = preceding(after)
-            found, first, n = np.unique(pairs_of(before, after), return_index=True, return_counts=True)
-            return {"word": before[first], "pair": found, "n": n}
+            found, first, n = np.unique(pairs_of(before, after, shards), return_index=True, return_counts=True)
+            order = np.argsort(before[first])  # equal words in a row compress well
+            found, first, n = found[order], first[order], n[order]
+            parts = by_shard(found, before[first], found.astype("uint32"), n.astype("uint32"))
+            return {"shard": list(parts), **{c: [p[i] for p in parts.values()] for i, c in enumerate(("before", "pair", "n"))}}
         return apply
 
-    bigrams = stored(map_texts(texts_of(docs, id_col, text_col), "word long, pair long, n long", pairs)
-                     .groupBy("word", "pair").agg(F.sum("n").alias("n")), "bigrams")
+    tokens = map_texts(texts, "shard long, before binary, pair binary, n binary", pairs)
+    # Spares most bigrams the way: those seen less often hardly make up the share asked for below.
+    least = chars // (8 * max(COMMON_PAIRS, 1))
+    counted = stored(tokens.groupBy("shard").applyInArrow(
+        lambda batches: count_shard(batches, least),
+        "shard long, bits binary, pair long, word long, n long, followers long, total double"), "bigrams")
     # Each word, and each end, comes before exactly one other.
-    counts = stored(bigrams.groupBy("word").agg(
-        F.sum("n").alias("n"), F.count("*").alias("followers"), F.sum((1.5 * F.pow(F.lit(2.0), level_of("n")) - 1) / 2).alias("total")), "words")
-    totals = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    counts = stored(counted.where("word is not null").groupBy("word").agg(
+        *(F.sum(c).alias(c) for c in ("n", "followers", "total"))), "words")
+    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     common = counts.where(F.col("n") >= most_frequent(counts, COMMON_WORDS)).toArrow().to_pandas().sort_values("word")
-    least = most_frequent(bigrams, COMMON_PAIRS)
-    frequent = bigrams.where(F.col("n") >= least).select("pair", "n").toArrow().to_pandas().sort_values("pair")
+    frequent = counted.where(F.col("pair").isNotNull() & (F.col("n") * COMMON_PAIRS >= total)).select("pair", "n").toArrow()
     return Model(np.append(common["word"].to_numpy("int64"), LAST), *(np.append(common[c].to_numpy("float64"), 0) for c in ("n", "followers", "total")),
-                 np.append(frequent["pair"].to_numpy("int64"), LAST), np.append(BigramFilter.count(BigramFilter.level(frequent["n"].to_numpy())), 0),
-                 totals[1], totals[0], counts, bigrams.where(F.col("n") < least).select("pair", "n"))
+                 BigramFilter(frequent["pair"].to_numpy(), frequent["n"].to_numpy()), total, distinct, shards,
+                 counts, counted.where("bits is not null").select("shard", "bits"))
+
+
+def filter_of(shard: pa.Table) -> BigramFilter:
+    return BigramFilter.of(shard["bits"][0].as_py() if shard.num_rows else bytes(8))
+
+
+def answer(rows: pa.Table, shard: pa.Table) -> pa.Table:
+    """Replaces the questions of a shard by their gains, summed for each text; other rows pass."""
+    held, gains, texts = filter_of(shard), [], []
+    for text, pair, chance in zip(*(rows[c].to_pylist() for c in ("texts", "pairs", "numbers"))):
+        if text is not None:
+            text, pair, chance = np.frombuffer(text, "<u2"), np.frombuffer(pair, "<u4").astype("int64"), np.frombuffer(chance, "<f4")
+            found, at = np.unique(text, return_inverse=True)
+            gain = np.log10(1 + held.count(held.levels(pair)) / chance)
+            texts.append(found.tobytes())
+            gains.append(np.bincount(at, gain, len(found)).astype("<f4").tobytes())
+        else:
+            texts.append(None)
+            gains.append(None)
+    names = [c for c in rows.column_names if c in ANSWERED]
+    given = {"texts": pa.array(texts, pa.binary()), "numbers": pa.array(gains, pa.binary())}
+    return pa.table({c: given.get(c, rows[c]) for c in names})
 
 
-def answer(questions: pa.Table, bigrams: pa.Table) -> pa.Table:
-    """The gains of a shard's questions, summed by row."""
-    single, batches = (questions.filter(f(questions["packed"])) for f in (pc.is_null, pc.is_valid))
-    parts = batches["packed"].to_pylist()
-    packed = np.frombuffer(b"".join(parts), QUESTION)
-    first = np.repeat(batches["row"].to_numpy(), [len(p) // QUESTION.itemsize for p in parts])
-    rows = np.concatenate([first + packed["text"], single["row"].to_numpy()])
-    pairs, chances = (np.concatenate([packed[c], single[c].to_numpy()]) for c in ("pair", "chance"))
-    seen = BigramFilter.count(BigramFilter(bigrams["pair"].to_numpy(), bigrams["n"].to_numpy()).levels(pairs))
-    found, at = np.unique(rows, return_inverse=True)
-    return pa.table({"row": found, "gain": np.bincount(at, np.log10(1 + seen / chances), len(found))})
+def answer_rare(questions: pa.Table, shard: pa.Table) -> pa.Table:
+    """The gains of single questions."""
+    held = filter_of(shard)
+    seen = held.count(held.levels(questions["pair"].to_numpy() & 0xFFFFFFFF))
+    return pa.table({"row": questions["row"], "gain": np.log10(1 + seen / questions["chance"].to_numpy())})
+
+
+def add_gains(batch: pa.Table) -> pa.Table:
+    """A batch's texts, their scores raised by the gains from all shards."""
+    texts, answers = (batch.filter(f(batch["texts"])) for f in (pc.is_null, pc.is_valid))
+    place = texts["row"].to_numpy() - texts["batch"].to_numpy()
+    gains = np.bincount(unpacked(answers["texts"], "<u2"), unpacked(answers["numbers"], "<f4"), int(place.max(initial=0)) + 1)
+    return pa.table({**{c: texts[c] for c in SCORES[:-1]}, "score": texts["score"].to_numpy() + gains[place]})
+
+
+#: Columns of scored texts, and of the rows that come back from the shards.
+SCORES = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
+SCORES_TYPE = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+RARE_TYPE = "rare array<struct<pair: long, chance: double, before: long, after: long>>"
+ANSWERED = ["batch", "texts", "numbers", *SCORES, "rare"]
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,10 +289,10 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     word counts alone, each with one added.  Null and empty texts consist of their end.
     Repeated rows and null ids are kept; other columns are not read.
     """
-    texts, all_counts = texts_of(docs, id_col, text_col), float(model.tokens + model.distinct + 1)
-    chars = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    shards = 1 + max(chars, 6 * model.tokens) // SHARD_CHARS
-    shared = docs.sparkSession.sparkContext.broadcast(model._replace(counts=None, bigrams=None))
+    texts, all_counts, shards = texts_of(docs, id_col, text_col), float(model.tokens + model.distinct + 1), model.shards
+    # More text than was learned from asks copies of the filters.
+    copies = 1 + characters(texts) // (2 * shards * SHARD_CHARS)
+    shared = docs.sparkSession.sparkContext.broadcast(model._replace(counts=None, filters=None))
 
     def start():
         model, done, task = shared.value, 0, TaskContext.get().partitionId() << 33
@@ -206,7 +303,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
             nonlocal done
             hashes, ends = joined(texts)
             starts = np.concatenate([[0], ends[:-1]])
-            rows = task + done + np.arange(len(ids))
+            batch = task + done
             done += len(ids)
             at, common = find(model.words, hashes)
             base = np.where(common, base_scores[at], 0.0)
@@ -214,59 +311,53 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
             # Chances lack the parts of rare words.
             before, after_rare, before_rare = preceding(hashes), ~common, preceding(~common)
             chance = np.where(common, (model.word_counts[at] + 1) / all_counts, 1.0) * preceding(np.where(common, model.followers[at], 1.0))
-            pairs = pairs_of(before, hashes)
-            place, held = find(model.pairs, pairs)
+            pairs = pairs_of(before, hashes, shards)
             rare = after_rare | before_rare
-            score += np.where(held & ~rare, np.log10(1 + model.pair_counts[place] / chance), 0.0)
+            usual = np.flatnonzero(~rare)
+            levels = model.frequent.levels(pairs[usual])
+            score[usual] += np.log10(1 + model.frequent.count(levels) / chance[usual])
 
             of = np.repeat(np.arange(len(ids)), ends - starts)
-            open_ = np.flatnonzero(~held & ~rare)
-            shard = pairs[open_] % shards
-            open_ = open_[np.argsort(shard, kind="stable")]
-            questions = np.empty(len(open_), QUESTION)
-            questions["text"], questions["pair"], questions["chance"] = of[open_], pairs[open_], chance[open_]
-            parts = np.split(questions, np.cumsum(np.bincount(shard, minlength=shards))[:-1])
+            open_ = usual[levels == 0]
+            questions = by_shard(pairs[open_], of[open_].astype("<u2"), pairs[open_].astype("<u4"), chance[open_].astype("<f4"))
             unusual = [[] for _ in ids]
             for i in np.flatnonzero(rare).tolist():
-                unusual[of[i]].append({
-                    "pair": pairs[i], "chance": chance[i], "seen": model.pair_counts[place[i]] if held[i] else None,
-                    "before": before[i] if before_rare[i] else None, "after": hashes[i] if after_rare[i] else None})
-            return {"row": rows, "doc_id": ids, "n_tokens": ends - starts,
-                    "n_known": np.add.reduceat(common.astype("int64"), starts), "base_score": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(score, starts), "rare": unusual,
-                    # The questions of all these texts travel with the first.
-                    "questions": [[p.tobytes() for p in parts], *[[]] * (len(ids) - 1)]}
+                unusual[of[i]].append({"pair": pairs[i], "chance": chance[i], "before": before[i] if before_rare[i] else None,
+                                       "after": hashes[i] if after_rare[i] else None})
+            texts_only = {"row": batch + np.arange(len(ids)), "doc_id": ids, "n_tokens": ends - starts,
+                          "n_known": np.add.reduceat(common.astype("int64"), starts), "base_score": np.add.reduceat(base, starts),
+                          "score": np.add.reduceat(score, starts), "rare": unusual}
+            none = [None] * len(questions)
+            return {"shard": [*questions, *(np.arange(len(ids)) % shards)], "copy": [batch // 1000 % copies] * (len(questions) + len(ids)),
+                    "batch": [batch] * (len(questions) + len(ids)),
+                    **{c: [*(q[i] for q in questions.values()), *[None] * len(ids)] for i, c in enumerate(("texts", "pairs", "numbers"))},
+                    **{c: [*none, *v] for c, v in texts_only.items()}}
         return apply
 
-    scored = stored(map_texts(texts, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
-                                     "rare array<struct<pair: long, chance: double, seen: double, before: long, after: long>>, "
-                                     "questions array<binary>", start), "scored")
-    rare = scored.select("row", F.inline("rare"))
+    filters = model.filters.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+    asked = map_texts(texts, f"shard long, copy long, batch long, texts binary, pairs binary, numbers binary, {SCORES_TYPE}, {RARE_TYPE}", start)
+    answered = stored(asked.groupBy("shard", "copy").cogroup(filters.groupBy("shard", "copy")).applyInArrow(
+        answer, f"batch long, texts binary, numbers binary, {SCORES_TYPE}, {RARE_TYPE}"), "answers")
+    scored = answered.drop("rare").groupBy("batch").applyInArrow(add_gains, SCORES_TYPE)
+
+    rare = answered.select("row", F.inline("rare"))
     share = (F.coalesce("n", F.lit(0)) + 1) / all_counts
     after = rare.where("after is not null").join(model.counts.withColumnRenamed("word", "after"), "after", "left")
     words = after.select("row", F.col("n").isNotNull().cast("long").alias("known"), F.log10(share).alias("base"),
                          (F.log10(share) + F.coalesce(F.log10(F.col("followers") / (F.col("followers") + F.col("total"))), F.lit(0.0))).alias("gain"))
     # A bigram with an unknown word was never seen, so the joins may drop it.
-    columns = ["row", "pair", "seen", "before", "chance"]
+    columns = ["row", "pair", "before", "chance"]
     pairs = after.where("n is not null").withColumn("chance", F.col("chance") * share).select(*columns).union(
         rare.where("after is null").select(*columns))
-    pairs = stored(pairs.where("before is not null").join(model.counts.withColumnRenamed("word", "before"), "before")
-                   .withColumn("chance", F.col("chance") * F.col("followers")).select(*columns)
-                   .union(pairs.where("before is null")), "rare_bigrams")
-
-    shard = F.pmod("pair", F.lit(shards)).cast("int").alias("shard")
-    none = F.lit(None)
-    questions = (scored.select("row", F.posexplode("questions").alias("shard", "packed")).where(F.length("packed") > 0)
-                 .select("shard", "packed", "row", none.cast("long").alias("pair"), none.cast("double").alias("chance"))
-                 .union(pairs.where("seen is null").select(shard, none.cast("binary"), "row", "pair", "chance")))
-    gains = (questions.groupBy("shard").cogroup(model.bigrams.select(shard, "pair", "n").groupBy("shard"))
-             .applyInArrow(answer, "row long, gain double")
-             .union(pairs.where("seen is not null").select("row", F.log10(1 + F.col("seen") / F.col("chance")))))
+    pairs = (pairs.where("before is not null").join(model.counts.withColumnRenamed("word", "before"), "before")
+             .withColumn("chance", F.col("chance") * F.col("followers")).select(*columns)
+             .union(pairs.where("before is null"))
+             .select("row", "pair", "chance", F.shiftright("pair", 32).alias("shard"), F.pmod("row", F.lit(copies)).cast("long").alias("copy")))
+    gains = pairs.groupBy("shard", "copy").cogroup(filters.groupBy("shard", "copy")).applyInArrow(answer_rare, "row long, gain double")
     rest = (words.union(gains.select("row", F.lit(0).cast("long"), F.lit(0.0), "gain"))
             .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "gain"))))
-    return (scored.select("row", "doc_id", "n_tokens", "n_known", "base_score", "score").join(rest, "row", "left")
-            .select("doc_id", "n_tokens", *((F.col(c) + F.coalesce(more, F.lit(0))).alias(c) for c, more in (
-                ("n_known", "known"), ("base_score", "base"), ("score", "gain")))))
+    return scored.join(rest, "row", "left").select("doc_id", "n_tokens", *(
+        (F.col(c) + F.coalesce(more, F.lit(0))).alias(c) for c, more in (("n_known", "known"), ("base_score", "base"), ("score", "gain"))))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
