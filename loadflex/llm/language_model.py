@@ -227,9 +227,10 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Mode
     counted = stored(tokens.groupBy("shard").applyInArrow(
         lambda batches: count_shard(batches, least),
         "shard long, bits binary, pair long, word long, n long, followers long, total double"), "bigrams")
-    # Each word, and each end, comes before exactly one other.
+    # Each word, and each end, comes before exactly one other.  Bigrams that share a key count as one
+    # follower, of one of their words.
     counts = stored(counted.where("word is not null").groupBy("word").agg(
-        *(F.sum(c).alias(c) for c in ("n", "followers", "total"))), "words")
+        F.sum("n").alias("n"), F.greatest(F.sum("followers"), F.lit(1)).alias("followers"), F.sum("total").alias("total")), "words")
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     common = counts.where(F.col("n") >= most_frequent(counts, COMMON_WORDS)).toArrow().to_pandas().sort_values("word")
     frequent = counted.where(F.col("pair").isNotNull() & (F.col("n") * COMMON_PAIRS >= total)).select("pair", "n").toArrow()
