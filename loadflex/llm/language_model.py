@@ -94,8 +94,10 @@ class BigramFilter:
         levels = self.level(counts)
         self.bits = np.zeros(max(8, int(levels.sum()) * BITS // 8 + 1), "uint8")
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for place in self._places(pairs[levels >= level], level):
-                np.bitwise_or.at(self.bits, place >> 3, (1 << (place & 7)).astype("uint8"))
+            place, step = self._places(pairs[levels >= level], level)
+            for probe in range(PROBES):
+                at = (place + np.uint64(probe) * step) % np.uint64(8 * len(self.bits))
+                np.bitwise_or.at(self.bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype("uint8"))
 
     @classmethod
     def of(cls, bits: bytes) -> BigramFilter:
@@ -114,20 +116,21 @@ class BigramFilter:
         """The mean of the counts that have a level; 0 for level 0."""
         return np.where(levels > 0, (1.5 * 2.0 ** levels - 1) / 2, 0.0)
 
-    def _places(self, pairs: np.ndarray, level: int):
-        size = np.uint64(8 * len(self.bits))
+    def _places(self, pairs: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """A pair's first place, and the step to each next one; both grow beyond the filter's size."""
         mixed = (pairs.astype("uint64") * np.uint64(64) + np.uint64(level)) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        first, step = mixed >> np.uint64(32), (mixed & np.uint64(0xFFFFFFFF)) | np.uint64(1)
-        for probe in range(PROBES):
-            yield ((first + np.uint64(probe) * step) % size).astype("int64")
+        return mixed >> np.uint64(32), (mixed & np.uint64(0xFFFFFFFF)) | np.uint64(1)
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """The level of each pair's count, by probing upward until a level is missing."""
-        found, left, level = np.zeros(len(pairs), "int64"), np.arange(len(pairs)), 1
+        found, left, level, size = np.zeros(len(pairs), "int64"), np.arange(len(pairs)), 1, np.uint64(8 * len(self.bits))
         while len(left):
-            hits = [self.bits[place >> 3] >> (place & 7) & 1 for place in self._places(pairs[left], level)]
-            left = left[np.logical_and.reduce(hits)]
+            place, step = self._places(pairs[left], level)
+            for _ in range(PROBES):
+                at = place % size
+                hit = np.flatnonzero(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype("uint8") & 1)
+                left, place, step = left[hit], place[hit] + step[hit], step[hit]
             found[left] = level
             level += 1
         return found
@@ -315,7 +318,8 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
             pairs = pairs_of(before, hashes, shards)
             rare = after_rare | before_rare
             usual = np.flatnonzero(~rare)
-            levels = model.frequent.levels(pairs[usual])
+            distinct, same = np.unique(pairs[usual], return_inverse=True)
+            levels = model.frequent.levels(distinct)[same]
             score[usual] += np.log10(1 + model.frequent.count(levels) / chance[usual])
 
             of = np.repeat(np.arange(len(ids)), ends - starts)
