@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadflex.operators import features as feat
-from loadflex.sources.meter import CURATED_TRAINING_SQL, curated_training
+from loadflex.sources.meter import CURATED_TRAINING_SQL, curated_training, stored_training
 
 KEYS = ["meter_id", "ts"]
 
@@ -48,64 +48,64 @@ def site_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.lag_features(curated_training(spark, tables_dir))
+    out = feat.lag_features(stored_training(spark, tables_dir))
     return out.select(*KEYS, *_names(feat.MEASURES, "lag", feat.LAGS))
 
 
 def rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.rolling_features(curated_training(spark, tables_dir), ["mean"])
+    out = feat.rolling_features(stored_training(spark, tables_dir), ["mean"])
     return out.select(*KEYS, *_names(feat.MEASURES, "rolling_mean", feat.WINDOWS))
 
 
 def rolling_std(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.rolling_features(curated_training(spark, tables_dir), ["std"])
+    out = feat.rolling_features(stored_training(spark, tables_dir), ["std"])
     return out.select(*KEYS, *_names(feat.MEASURES, "rolling_std", feat.WINDOWS))
 
 
 def rolling_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.rolling_features(curated_training(spark, tables_dir), ["min", "max"])
+    out = feat.rolling_features(stored_training(spark, tables_dir), ["min", "max"])
     return out.select(*KEYS, *_names(feat.MEASURES, "rolling_min", feat.WINDOWS),
                       *_names(feat.MEASURES, "rolling_max", feat.WINDOWS))
 
 
 def power_dynamics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.power_dynamics(curated_training(spark, tables_dir))
+    out = feat.power_dynamics(stored_training(spark, tables_dir))
     return out.select(*KEYS, "power_rate_change", "power_acceleration", "power_volatility")
 
 
 def power_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.power_deviation(curated_training(spark, tables_dir)).select(*KEYS, "power_deviation_24h")
+    return feat.power_deviation(stored_training(spark, tables_dir)).select(*KEYS, "power_deviation_24h")
 
 
 def power_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.power_percentile(curated_training(spark, tables_dir)).select(*KEYS, "power_percentile_24h")
+    return feat.power_percentile(stored_training(spark, tables_dir)).select(*KEYS, "power_percentile_24h")
 
 
 def capacity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.capacity_history(curated_training(spark, tables_dir))
+    out = feat.capacity_history(stored_training(spark, tables_dir))
     return out.select(*KEYS, "dr_capacity_lag_96", "dr_capacity_lag_672")
 
 
 def peak_offpeak_power(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.peak_offpeak_power(curated_training(spark, tables_dir))
+    out = feat.peak_offpeak_power(stored_training(spark, tables_dir))
     return out.select(*KEYS, "avg_peak_power_1week", "avg_offpeak_power_1week", "peak_offpeak_ratio")
 
 
 def load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.load_factor(curated_training(spark, tables_dir)).select(*KEYS, "load_factor_24h")
+    return feat.load_factor(stored_training(spark, tables_dir)).select(*KEYS, "load_factor_24h")
 
 
 def max_ramp_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.max_ramp_rate(curated_training(spark, tables_dir)).select(*KEYS, "max_ramp_rate_4h")
+    return feat.max_ramp_rate(stored_training(spark, tables_dir)).select(*KEYS, "max_ramp_rate_4h")
 
 
 def dr_opportunity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.dr_opportunity_score(curated_training(spark, tables_dir))
+    out = feat.dr_opportunity_score(stored_training(spark, tables_dir))
     return out.select(*KEYS, "power_normalized", "volatility_normalized", "dr_opportunity_score")
 
 
 def temp_power_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.temp_power_correlation(curated_training(spark, tables_dir))
+    out = feat.temp_power_correlation(stored_training(spark, tables_dir))
     return out.select(*KEYS, "temp_power_correlation", "is_cooling_dominated")
 
 
@@ -115,7 +115,7 @@ def load_shift_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     Per site and hour of day: mean DR opportunity score (whole-meter min-max normalised
     power times normalised volatility), mean DR capacity and the signed activation rate.
     """
-    scored = feat.dr_opportunity_score(curated_training(spark, tables_dir))
+    scored = feat.dr_opportunity_score(stored_training(spark, tables_dir))
     return (scored.groupBy("site", F.hour("ts").alias("hour"))
                   .agg(F.count(F.lit(1)).alias("n_rows"),
                        F.avg("dr_opportunity_score").alias("mean_opportunity"),
@@ -277,4 +277,4 @@ FROM r"""
 
 def all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full sanitised feature table of the curated training readings."""
-    return feat.all_features(curated_training(spark, tables_dir))
+    return feat.all_features(stored_training(spark, tables_dir))

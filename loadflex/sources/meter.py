@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadflex.functions.values import CURRENT_VERSION, nan_to_null, normalized_version
-from loadflex.session import new_output_dir
+from loadflex.session import ensure_checkpoint_dir, new_output_dir
 from loadflex.sources.tables import read_table
 
 KEY = ["meter_id", "ts"]
@@ -116,14 +116,24 @@ def curated_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate(read_table(spark, tables_dir, "meter_training"))
 
 
+def stored_training(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Curated labelled readings, or some of their columns, stored for jobs that read them more than once."""
+    ensure_checkpoint_dir(spark)
+    return curated_training(spark, tables_dir).select(*columns or "*").checkpoint()
+
+
 def curated_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated unlabelled readings, computed lazily from the raw ``meter_scoring`` table."""
     return curate(read_table(spark, tables_dir, "meter_scoring"))
 
 
 def write_curated(curated: DataFrame, path: str) -> None:
-    """Write a curated table partitioned by site, sorted so files carry tight key ranges."""
-    (curated.sortWithinPartitions("site", "meter_id", "ts")
+    """Write a curated table partitioned by site, sorted so files carry tight key ranges.
+
+    A site's rows are brought together first, so that not every task writes a file for every
+    site; a large site is split over several tasks.
+    """
+    (curated.hint("rebalance", F.col("site")).sortWithinPartitions("site", "meter_id", "ts")
             .write.mode("errorifexists").partitionBy("site").parquet(path))
 
 
