@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadflex.functions.values import finite_or_null
 from loadflex.operators.metrics import GROUP
+from loadflex.operators.ranks import running_counts
 from loadflex.operators.series import CHUNK, HALO, carry_from_previous_chunks, chunk_series, series_window
 from loadflex.session import ensure_checkpoint_dir
 
@@ -100,3 +101,29 @@ def event_detection(scored: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
     return event.union(alarm).union(none).groupBy(*by, F.col("direction").cast("int").alias("direction")).agg(
         F.sum("e").alias("n_events"), F.sum("d").alias("n_detected"), F.avg("m").alias("mean_delay_min"),
         F.sum("a").alias("n_alarms"), F.sum("f").alias("n_false_alarms"))
+
+
+def event_threshold(scored: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
+    """Per group: how well ``p_zero`` ranks events, and the cut-off that catches them best.
+
+    Rows with ``p_zero`` at or below a cut-off are alarms.  ``cutoff`` is the value with the
+    greatest F1 of alarms against events, the smallest of equals; ``current_f1`` takes the
+    predicted flag as alarm instead.  ``average_precision`` is the precision at each value,
+    weighted by the events it adds.  Scores of groups without events are null.  Rows are counted
+    per value and ranked over ranges of values, so a large group spreads over tasks.
+    """
+    event, alarm = F.col("dr_flag") != 0, F.coalesce(F.col("pred_flag") != 0, F.lit(False))
+    counts = (scored.where(F.col("dr_flag").isNotNull() & F.col("p_zero").isNotNull() & ~F.isnan("p_zero"))
+              .groupBy(*by, "p_zero").agg(F.count(F.lit(1)).alias("_n"), F.count_if(event).alias("_events"),
+                                          F.count_if(alarm).alias("_flagged"), F.count_if(alarm & event).alias("_caught")))
+    ranked = running_counts(counts, by, "p_zero", ["_n", "_events"])
+    f1 = 2 * F.col("_events_upto") / (F.col("_n_upto") + F.col("_events_total"))
+    best = F.max(F.struct(f1.alias("f1"), (-F.col("p_zero")).alias("_least"), F.col("p_zero").alias("cutoff"),
+                          F.col("_n_upto").alias("n_alarms")))
+    gains = F.sum(F.col("_events") * F.col("_events_upto") / F.col("_n_upto"))
+    totals = ranked.groupBy(*by).agg(F.sum("_n").alias("n_rows"), F.sum("_events").alias("n_events"), gains.alias("_gains"),
+                                     best.alias("_best"), F.sum("_flagged").alias("_flagged"), F.sum("_caught").alias("_caught"))
+    some = F.col("n_events") > 0
+    return totals.select(*by, "n_rows", "n_events", F.when(some, F.col("_gains") / F.col("n_events")).alias("average_precision"),
+                         *[F.when(some, F.col(f"_best.{c}")).alias(c) for c in ("cutoff", "n_alarms", "f1")],
+                         F.when(some, 2 * F.col("_caught") / (F.col("_flagged") + F.col("n_events"))).alias("current_f1"))

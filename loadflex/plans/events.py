@@ -19,6 +19,11 @@ def event_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_detection(scored(spark, tables_dir))
 
 
+def event_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and model: the probability cut-off that catches events best, and how well events are ranked."""
+    return events.event_threshold(scored(spark, tables_dir))
+
+
 def scoring_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and measure: how far readings to score lie from the training readings."""
     return ranks.distribution_drift(curated_training(spark, tables_dir), curated_scoring(spark, tables_dir))
@@ -59,6 +64,22 @@ SELECT d.run_id, d.model, d.direction, coalesce(es.n, 0) AS n_events, coalesce(e
        es.delay AS mean_delay_min, coalesce(als.n, 0) AS n_alarms, coalesce(als.missed, 0) AS n_false_alarms
 FROM d LEFT JOIN es USING (run_id, model, direction) LEFT JOIN als USING (run_id, model, direction)"""
 
+EVENT_THRESHOLD_SQL = SCORED_CTE + """,
+t AS (SELECT run_id, model, p_zero, CAST(dr_flag <> 0 AS INT) AS e, CAST(coalesce(pred_flag <> 0, false) AS INT) AS a
+      FROM scored WHERE dr_flag IS NOT NULL AND p_zero IS NOT NULL AND NOT isnan(p_zero)),
+n AS (SELECT run_id, model, count(*) AS n_rows, sum(e) AS n_events, 2 * sum(a * e) / (sum(a) + sum(e)) AS current_f1
+      FROM t GROUP BY ALL),
+g AS (SELECT run_id, model, p_zero, count(*) AS n, sum(e) AS gain FROM t GROUP BY ALL),
+v AS (SELECT *, sum(n) OVER w AS alarms, sum(gain) OVER w AS hits
+      FROM g WINDOW w AS (PARTITION BY run_id, model ORDER BY p_zero)),
+s AS (SELECT *, 2 * hits / (alarms + n_events) AS f1, gain / n_events * hits / alarms AS part
+      FROM v JOIN n USING (run_id, model) WHERE n_events > 0),
+ap AS (SELECT run_id, model, sum(part) AS average_precision FROM s GROUP BY ALL),
+b AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY run_id, model ORDER BY f1 DESC, p_zero) = 1)
+SELECT n.run_id, n.model, n.n_rows, n.n_events, average_precision, b.p_zero AS cutoff, b.alarms AS n_alarms, b.f1,
+       CASE WHEN n.n_events > 0 THEN n.current_f1 END AS current_f1
+FROM n LEFT JOIN ap USING (run_id, model) LEFT JOIN b USING (run_id, model)"""
+
 SCORING_DRIFT_SQL = "WITH " + CURATED_TRAINING_SQL + ", to_score AS (" + INGEST_METER_SCORING_SQL + """),
 l AS (UNPIVOT (SELECT site, 1 AS t, temp_c, ghi_wm2, power_kw FROM curated
                UNION ALL SELECT site, 0, temp_c, ghi_wm2, power_kw FROM to_score)

@@ -81,3 +81,13 @@ def test_deviations_keep_their_digits_at_large_loads(spark):
         last = slice(max(0, i - 95), i + 1)
         exact = np.corrcoef(np.array(temp[last]) - 20, np.array(power[last]) - 5000)[0, 1]
         assert related[i].temp_power_correlation == pytest.approx(exact, rel=1e-7, abs=1e-9)
+
+
+def test_threshold_with_the_greatest_f1(spark):
+    schema = "run_id long, model string, dr_flag int, pred_flag int, p_zero double"
+    rows = [(1, "m", flag, pred, p) for flag, pred, p in [(1, 1, 0.1), (0, None, 0.2), (-1, 0, 0.6), (0, 1, 0.9)]]
+    rows += [(1, "m", None, 1, 0.1), (1, "m", 1, 1, None), (1, "m", 1, 1, float("nan")), (2, "m", 0, 0, 0.5)]
+    some, none = events.event_threshold(spark.createDataFrame(rows, schema)).orderBy("run_id").collect()
+    assert tuple(some) == (1, "m", 4, 2, pytest.approx(5 / 6), 0.6, 3, pytest.approx(0.8), pytest.approx(0.5))
+    assert tuple(none) == (2, "m", 1, 0, None, None, None, None, None)
+    assert events.event_threshold(spark.createDataFrame([], schema)).count() == 0
