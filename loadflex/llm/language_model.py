@@ -217,10 +217,13 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Mode
         def apply(ids, texts):
             after = joined(texts)[0]
             before = preceding(after)
-            found, first, n = np.unique(pairs_of(before, after, shards), return_index=True, return_counts=True)
-            order = np.argsort(before[first])  # equal words in a row compress well
-            found, first, n = found[order], first[order], n[order]
-            parts = by_shard(found, before[first], found.astype("uint32"), n.astype("uint32"))
+            found = pairs_of(before, after, shards)
+            # Bigrams that share a key stay apart here, as each word's count is the sum of its own.
+            order = np.lexsort((found, before))  # equal words in a row compress well
+            found, before = found[order], before[order]
+            first = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (before[1:] != before[:-1])))
+            n = np.diff(np.append(first, len(found)))
+            parts = by_shard(found[first], before[first], found[first].astype("uint32"), n.astype("uint32"))
             return {"shard": list(parts), **{c: [p[i] for p in parts.values()] for i, c in enumerate(("before", "pair", "n"))}}
         return apply
 

@@ -285,6 +285,14 @@ def test_language_model(docs, texts, monkeypatch):
     assert all(r["score"] < 0 for r in rows)
 
 
+def test_language_model_counts_words_whose_bigrams_share_a_key(spark):
+    # A made-up text of so many different bigrams that some of their 32-bit keys are equal.
+    text = " ".join(f"w{i}" for i in range(400_000))
+    model = language_model.fit(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert (model.tokens, model.distinct) == (400_001, 400_001)
+    assert model.counts.where("n <> 1").count() == 0
+
+
 @pytest.mark.parametrize("common", [(5, 10), (200_000, 0), (200_000, 1_000_000)])
 def test_language_model_counts_bigrams_of_all_words(spark, monkeypatch, common):
     monkeypatch.setattr(language_model, "COMMON_WORDS", common[0])
