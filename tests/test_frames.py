@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from loadflex.operators import features as feat
-from loadflex.operators import frames
+from loadflex.operators import frames, splits
 
 SCHEMA = "site string, meter_id long, ts timestamp_ntz, temp_c double, ghi_wm2 double, power_kw double, dr_flag int, dr_capacity_kw double"
 
@@ -42,3 +42,12 @@ def test_feature_table_stores_readings_only(readings, monkeypatch, past_only):
     monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a, **k: widths.append(len(df.columns)) or checkpoint(df, *a, **k))
     assert feat.all_features(readings, past_only=past_only).count() == readings.count()
     assert max(widths) <= len(readings.columns)
+
+
+def test_time_split_does_not_bring_a_site_together(readings, spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for cuts whose size is not known
+    try:
+        plan = splits.split_by_time(readings)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
