@@ -51,3 +51,9 @@ def test_time_split_does_not_bring_a_site_together(readings, spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_site_one_hot_runs_no_function_for_each_element(readings):
+    out = feat.site_one_hot(readings)
+    assert {(r["site"], r["site_index"], *r["site_onehot"]) for r in out.collect()} == {("s1", 0, 1, 0), ("s2", 1, 0, 1)}
+    assert "lambdafunction" not in out._jdf.queryExecution().optimizedPlan().toString()
