@@ -33,7 +33,7 @@ COMMON_WORDS = 1_000_000
 #: A bigram's count goes to every worker if so many times the count reach that of all words.
 COMMON_PAIRS = 1_000_000
 #: Characters of learned text for each shard of the bigrams.
-SHARD_CHARS = 32_000_000
+SHARD_CHARS = 8_000_000
 #: Bits of a filter for each of its entries, and probes for each.
 BITS, PROBES = 12, 8
 #: Stands for the end of a text, which counts as a word; no word holds a line break.
@@ -190,17 +190,21 @@ COUNTED = pa.schema([("shard", pa.int64()), ("bits", pa.binary()), ("pair", pa.i
 def count_shard(batches: pa.Table, least: int) -> pa.Table:
     """A shard's filter, its bigrams seen ``least`` times, and sums for the words that come first in them."""
     shard = batches["shard"][0].as_py()
-    before, pair, n = (unpacked(batches[c], t) for c, t in (("before", "<i8"), ("pair", "<u4"), ("n", "<u4")))
+    # Large arrays are dropped as soon as they have been used: a shard is counted in memory.
+    words, at = np.unique(unpacked(batches["before"], "<i8"), return_inverse=True)
+    at, n = at.astype("int32"), unpacked(batches["n"], "<u4")
+    total = np.bincount(at, n, len(words))
+    pair = unpacked(batches["pair"], "<u4")
     order = np.argsort(pair)
-    pairs, starts = np.unique(pair[order], return_index=True)
-    seen = np.add.reduceat(n[order].astype("int64"), starts)
-    words, at = np.unique(before, return_inverse=True)
-    first = at[order][starts]
+    pair, n = pair[order], n[order]
+    starts = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+    pairs, seen, first = pair[starts], np.add.reduceat(n, starts, dtype="int64"), at[order[starts]]
+    del at, n, pair, order, starts
     high = seen >= least
     keys = pairs.astype("int64") | shard << 32
     held = BigramFilter(pairs.astype("int64"), seen)
     rounded = held.count(held.level(seen))
-    sums = [np.bincount(at, n, len(words)), np.bincount(first, minlength=len(words)), np.bincount(first, rounded, len(words))]
+    sums = [total, np.bincount(first, minlength=len(words)), np.bincount(first, rounded, len(words))]
     parts = [{"shard": [shard], "bits": [held.bits.tobytes()]}, {"pair": keys[high], "n": seen[high]},
              {"word": words, "n": sums[0].astype("int64"), "followers": sums[1], "total": sums[2]}]
     return pa.concat_tables([pa.table({c: pa.array(v, COUNTED.field(c).type) for c, v in p.items()}) for p in parts],

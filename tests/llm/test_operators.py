@@ -332,3 +332,21 @@ def test_bigram_filter_holds_every_count():
     levels = held.levels(pairs)
     assert (levels >= held.level(counts)).all() and np.mean(levels > held.level(counts)) < 0.02
     assert np.mean(held.levels(np.arange(1 << 21, (1 << 21) + 5000)) > 0) < 0.02
+
+
+def test_counting_a_shard_of_bigrams_takes_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    n = language_model.SHARD_CHARS // 6  # words in a shard's share of the text
+    drawn = np.random.default_rng(1)
+    parts = [drawn.integers(0, 50_000, n).astype("<i8"), drawn.integers(0, 400_000, n).astype("<u4"), np.ones(n, "<u4")]
+    shard = pa.table({"shard": [0], **{c: [p.tobytes()] for c, p in zip(("before", "pair", "n"), parts)}})
+    tracemalloc.start()
+    counted = language_model.count_shard(shard, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    seen = dict(zip(*(counted.filter(counted["pair"].is_valid())[c].to_pylist() for c in ("pair", "n"))))
+    assert seen == dict(zip(*(c.tolist() for c in np.unique(parts[1], return_counts=True))))
+    assert peak < 200e6
