@@ -13,8 +13,8 @@ from __future__ import annotations
 import json
 import os
 import re
-
-import numpy as np
+import struct
+from functools import lru_cache
 
 #: Characters beyond ASCII whose normal form and classes are the same in every Unicode version, and
 #: whose small letters are among them; some African capitals have theirs further on.
@@ -60,7 +60,7 @@ class Memory(dict):
 
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class PieceEncoder:
@@ -112,3 +112,9 @@ class PieceEncoder:
         """Packed ids of the whole text."""
         pieces, memory = self.cut(text)
         return b"".join(map(memory.__getitem__, pieces))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> PieceEncoder:
+    """An encoder that the tasks of a worker process share, one after another, with all that it remembers."""
+    return PieceEncoder(path)

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType
 from loadflex.session import new_output_dir
 
 from .corpus import map_texts, read_documents, texts_of
-from .encoding import PieceEncoder, packed, tokenizer_path
+from .encoding import packed, shared_encoder, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
@@ -44,7 +44,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     end = packed([end_id])
 
     def start():
-        encoder, done = PieceEncoder(tokenizer), 0
+        encoder, done = shared_encoder(tokenizer), 0
 
         def apply(ids, texts):
             nonlocal done

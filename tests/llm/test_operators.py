@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadflex.llm import (benchmark_overlap, language_model, packing, personal_data, quality, repeated_passages, simhash,
                           token_counts, token_files, toxicity)
 from loadflex.llm.components import connected_components
-from loadflex.llm.encoding import PieceEncoder, tokenizer_path
+from loadflex.llm.encoding import PieceEncoder, shared_encoder, tokenizer_path
 from tests.conftest import data_root
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -350,3 +350,10 @@ def test_counting_a_shard_of_bigrams_takes_little_memory():
     seen = dict(zip(*(counted.filter(counted["pair"].is_valid())[c].to_pylist() for c in ("pair", "n"))))
     assert seen == dict(zip(*(c.tolist() for c in np.unique(parts[1], return_counts=True))))
     assert peak < 200e6
+
+
+def test_tasks_of_a_process_share_what_an_encoder_remembers():
+    path, text = tokenizer_path("byte_bpe_50k.json"), "Pieces are encoded once, then looked up."
+    ids = shared_encoder(path).encode(text)
+    assert ids == PieceEncoder(path).encode(text)
+    assert shared_encoder(path).pieces[" encoded"] in ids and len(shared_encoder(path).pieces) >= 8
