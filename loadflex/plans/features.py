@@ -53,17 +53,17 @@ def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.rolling_features(stored_training(spark, tables_dir), ["mean"])
+    out = feat.rolling_features(stored_training(spark, tables_dir, *KEYS, *feat.MEASURES), ["mean"])
     return out.select(*KEYS, *_names(feat.MEASURES, "rolling_mean", feat.WINDOWS))
 
 
 def rolling_std(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.rolling_features(stored_training(spark, tables_dir), ["std"])
+    out = feat.rolling_features(stored_training(spark, tables_dir, *KEYS, *feat.MEASURES), ["std"])
     return out.select(*KEYS, *_names(feat.MEASURES, "rolling_std", feat.WINDOWS))
 
 
 def rolling_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = feat.rolling_features(stored_training(spark, tables_dir), ["min", "max"])
+    out = feat.rolling_features(stored_training(spark, tables_dir, *KEYS, *feat.MEASURES), ["min", "max"])
     return out.select(*KEYS, *_names(feat.MEASURES, "rolling_min", feat.WINDOWS),
                       *_names(feat.MEASURES, "rolling_max", feat.WINDOWS))
 

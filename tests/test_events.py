@@ -83,6 +83,20 @@ def test_deviations_keep_their_digits_at_large_loads(spark):
         assert related[i].temp_power_correlation == pytest.approx(exact, rel=1e-7, abs=1e-9)
 
 
+def test_rolling_statistics_go_through_a_chunk_once(spark):
+    """Frames are no window functions, which would visit each row's frame; they reach across chunks."""
+    power = [None if i % 7 == 0 else float(i * 31 % 17) for i in range(150)]
+    df = spark.createDataFrame([(1, T0 + i * dt.timedelta(days=1), 1.0, None, p) for i, p in enumerate(power)],
+                               "meter_id long, ts timestamp_ntz, temp_c double, ghi_wm2 double, power_kw double")
+    rolled = features.rolling_features(df, ["std", "mean"])
+    assert "RowFrame, -" not in rolled._jdf.queryExecution().toString()
+    for i, r in enumerate(rolled.orderBy("ts").collect()):
+        known = [p for p in power[max(0, i - 95):i + 1] if p is not None]
+        assert r.power_kw_rolling_mean_96 == (pytest.approx(np.mean(known)) if known else None)
+        assert r.power_kw_rolling_std_96 == (pytest.approx(np.std(known, ddof=1)) if len(known) > 1 else None)
+        assert r.ghi_wm2_rolling_mean_4 is None and r.temp_c_rolling_std_4 == (0.0 if i else None)
+
+
 def test_threshold_with_the_greatest_f1(spark):
     schema = "run_id long, model string, dr_flag int, pred_flag int, p_zero double"
     rows = [(1, "m", flag, pred, p) for flag, pred, p in [(1, 1, 0.1), (0, None, 0.2), (-1, 0, 0.6), (0, 1, 0.9)]]
